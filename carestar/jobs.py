@@ -21,9 +21,20 @@ from carestar.operators.copies import with_row_keys
 from carestar.operators.ordering import first_row_per_key
 from carestar.operators.sequencing import number_within_groups
 from carestar.plans import approx, identity, marts, quality, reports, star
-from carestar.schemas import EXPORT_COLUMNS, EXPORTS
-from carestar.session import shared_root
-from carestar.sources.exports import read_export
+from carestar.plans.warehouse import MART_NAMES, Warehouse, view_name
+from carestar.schemas import (
+    EVENT_FACTS,
+    EXPORT_COLUMNS,
+    EXPORTS,
+    STAR_SCHEMAS,
+    STAR_SOURCE,
+    STAR_TABLES,
+    staging_name,
+)
+from carestar.session import new_run_dir, run_suffix, shared_root
+from carestar.sources.csv_landing import check_header, read_csv_export
+from carestar.sources.exports import export_path, read_export
+from carestar.streaming import ingest
 
 # Date on which ages are computed in the warehouse reports.
 REPORT_DATE = dt.date(2025, 2, 28)
@@ -376,3 +387,215 @@ def approx_bp_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
 def approx_distinct_patients_per_condition(spark: SparkSession, source_dir: str) -> DataFrame:
     """Diagnoses and estimated distinct patients per condition code."""
     return approx.approx_distinct_patients_per_condition(Exports(spark, source_dir).diagnoses())
+
+
+# ---------------------------------------------------------------- stored warehouse
+
+
+def new_warehouse(spark: SparkSession, label: str, as_of: dt.date = REPORT_DATE) -> Warehouse:
+    """A warehouse in a fresh folder below the shared root, with its own namespaces."""
+    root = new_run_dir(spark, label)
+    sfx = run_suffix(root)
+    return Warehouse(spark, root, star_db=f"dw_{sfx}", staging_db=f"staging_{sfx}", as_of=as_of)
+
+
+def ordered_exports(spark: SparkSession, source_dir: str, tables=EXPORTS) -> dict[str, DataFrame]:
+    return {t: read_export(spark, source_dir, t, ordered=True) for t in tables}
+
+
+def load_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the nine star tables into an empty warehouse; rows stored per table.
+
+    Rows without a natural id are left out of the star and written to the
+    warehouse's quarantine table; stored keys are checked unique and non-null.
+    """
+    wh = new_warehouse(spark, "load")
+    exports = ordered_exports(spark, source_dir)
+    wh.load_star(exports)
+    store_quarantine(wh, spark, source_dir)
+    check = quality.primary_key_check({t: wh.table(t) for t in STAR_TABLES})
+    bad = check.where((F.col("null_keys") > 0) | (F.col("repeated_keys") > 0)).limit(1).count()
+    if bad:
+        raise ValueError("star load stored NULL or repeated keys")
+    return wh.stored_counts()
+
+
+def store_quarantine(wh: Warehouse, spark: SparkSession, source_dir: str) -> None:
+    """Write the rows the star load could not use to the warehouse's quarantine table."""
+    wh.create()
+    quarantine_invalid_rows(spark, source_dir).write.mode("overwrite").format(
+        "parquet"
+    ).saveAsTable(wh.table_name("quarantine"))
+
+
+def reload_star_no_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the star twice from the same exports and compare the stored tables."""
+    wh = new_warehouse(spark, "reload")
+    exports = ordered_exports(spark, source_dir)
+    wh.load_star(exports)
+    first = {t: wh.table(t).checkpoint(eager=True) for t in STAR_TABLES}
+    counts_first = {t: first[t].count() for t in STAR_TABLES}
+    wh.load_star(exports)
+    rows = []
+    for t in STAR_TABLES:
+        second = wh.table(t)
+        same = first[t].exceptAll(second).isEmpty() and second.exceptAll(first[t]).isEmpty()
+        rows.append((t, counts_first[t], second.count(), bool(same)))
+    return spark.createDataFrame(
+        rows,
+        "table_name string, rows_after_first bigint, rows_after_second bigint, unchanged boolean",
+    )
+
+
+def primary_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the star, then count NULL and repeated keys of every stored table."""
+    wh = new_warehouse(spark, "pkcheck")
+    wh.load_star(ordered_exports(spark, source_dir))
+    return quality.primary_key_check({t: wh.table(t) for t in STAR_TABLES})
+
+
+def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source rows, rejected NULL ids, skipped repeats and stored rows per star table."""
+    wh = new_warehouse(spark, "reconcile")
+    exports = ordered_exports(spark, source_dir)
+    wh.load_star(exports)
+    frames = []
+    for t in STAR_TABLES:
+        raw = exports[STAR_SOURCE[t]]
+        if t in EVENT_FACTS:
+            source = raw.agg(
+                F.count(F.lit(1)).alias("source_rows"),
+                F.lit(0).alias("rejected_null_id"),
+                F.lit(0).alias("_ids"),
+            )
+        else:
+            source = raw.agg(
+                F.count(F.lit(1)).alias("source_rows"),
+                F.count_if(F.col("id").isNull()).alias("rejected_null_id"),
+                F.count_distinct("id").alias("_ids"),
+            )
+        stored = wh.table(t).agg(F.count(F.lit(1)).alias("stored"))
+        row = source.unionByName(stored, allowMissingColumns=True).agg(
+            *[F.max(c).alias(c) for c in ("source_rows", "rejected_null_id", "_ids", "stored")]
+        )
+        skipped = (
+            F.lit(0)
+            if t in EVENT_FACTS
+            else F.col("source_rows") - F.col("rejected_null_id") - F.col("_ids")
+        )
+        frames.append(
+            row.select(
+                F.lit(t).alias("table_name"),
+                F.col("source_rows").cast("bigint"),
+                F.col("rejected_null_id").cast("bigint"),
+                skipped.cast("bigint").alias("skipped_repeats"),
+                F.col("stored").cast("bigint"),
+            )
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def publish_analytics_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the star, publish the four marts as ``vw_*`` tables and count them
+    from a new session."""
+    wh = new_warehouse(spark, "publish")
+    wh.load_star(ordered_exports(spark, source_dir))
+    wh.publish()
+    reader = spark.newSession()
+    rows = [
+        (view_name(m), reader.table(wh.table_name(view_name(m))).count()) for m in MART_NAMES
+    ]
+    return spark.createDataFrame(rows, "mart_name string, rows bigint")
+
+
+def refresh_warehouse_from_csv(spark: SparkSession, csv_dir: str, wh: Warehouse) -> DataFrame:
+    """The warehouse entry point: land CSV exports, load the star, publish the marts.
+
+    ``csv_dir`` holds one folder (or file) ``<table>.csv`` per export.  Every
+    header is checked before anything is written; one bad export stops the
+    run before the load.  Returns ``layer, object_name, rows`` per object written.
+    """
+    for t in EXPORTS:
+        check_header(spark, f"{csv_dir}/{t}.csv", t)
+    staged = wh.stage({t: read_csv_export(spark, f"{csv_dir}/{t}.csv", t) for t in EXPORTS})
+    wh.load_star({t: wh.staged(t) for t in EXPORTS if t != "procedures"})
+    published = wh.publish()
+    rows = [("staging", name, n) for name, n in staged.items()]
+    rows += [("star", t, wh.rows(t)) for t in STAR_TABLES]
+    rows += [("mart", name, n) for name, n in published.items()]
+    return spark.createDataFrame(rows, "layer string, object_name string, rows bigint")
+
+
+def stage_csv_exports(spark: SparkSession, csv_dir: str, wh: Warehouse) -> DataFrame:
+    """Land every CSV export into ``staging_<name>``; ``table_name, rows_landed, columns``."""
+    for t in EXPORTS:
+        check_header(spark, f"{csv_dir}/{t}.csv", t)
+    staged = wh.stage({t: read_csv_export(spark, f"{csv_dir}/{t}.csv", t) for t in EXPORTS})
+    rows = [(staging_name(t), staged[staging_name(t)], len(EXPORT_COLUMNS[t])) for t in EXPORTS]
+    return spark.createDataFrame(rows, "table_name string, rows_landed bigint, columns int")
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_run(spark: SparkSession, label: str) -> tuple[str, str]:
+    root = new_run_dir(spark, label)
+    return f"{root}/sink", f"{root}/checkpoint"
+
+
+def _run_twice(start) -> None:
+    """Run an available-now stream, then restart it from its checkpoint (which must add nothing)."""
+    for _ in range(2):
+        start().awaitTermination()
+
+
+def stream_encounter_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the encounter export into a stored encounter fact, with a restart."""
+    sink, ckpt = _stream_run(spark, "stream-encounters")
+    src = export_path(source_dir, "encounters")
+    _run_twice(lambda: ingest.ingest_encounters(spark, src, sink, ckpt))
+    return spark.read.schema(STAR_SCHEMAS["fact_encounters"]).parquet(sink)
+
+
+def stream_observation_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream observation rows into a stored lab fact exactly once, with a restart."""
+    sink, ckpt = _stream_run(spark, "stream-labs")
+    src = export_path(source_dir, "observations")
+    _run_twice(lambda: ingest.append_lab_results(spark, src, sink, ckpt))
+    return spark.read.schema(STAR_SCHEMAS["fact_lab_results"]).parquet(sink)
+
+
+def stream_elevated_bp_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream alerts for elevated blood-pressure readings, with a restart."""
+    sink, ckpt = _stream_run(spark, "stream-bp")
+    src = export_path(source_dir, "observations")
+    _run_twice(lambda: ingest.elevated_bp_alerts(spark, src, sink, ckpt))
+    return spark.read.parquet(sink)
+
+
+def stream_hourly_vital_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream hourly vital-sign counts per code, late rows counted in their hour."""
+    sink, ckpt = _stream_run(spark, "stream-vitals")
+    src = export_path(source_dir, "observations")
+    _run_twice(lambda: ingest.hourly_vital_counts(spark, src, sink, ckpt))
+    return spark.read.parquet(sink)
+
+
+def stream_payer_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream running claim totals per payer."""
+    sink, ckpt = _stream_run(spark, "stream-payers")
+    src = export_path(source_dir, "encounters")
+    _run_twice(lambda: ingest.payer_running_totals(spark, src, sink, ckpt))
+    return spark.read.parquet(sink)
+
+
+def stream_prescription_allergy_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream prescriptions against the stored allergy fact; distinct alert rows."""
+    sink, ckpt = _stream_run(spark, "stream-rx-alerts")
+    src = export_path(source_dir, "medications")
+    allergies = Exports(spark, source_dir).allergies()
+    _run_twice(lambda: ingest.prescription_allergy_alerts(spark, src, allergies, sink, ckpt))
+    return ingest.distinct_alerts(spark, sink)

@@ -31,7 +31,7 @@ from carestar.functions.parsing import (
     parse_timestamp,
 )
 from carestar.operators.copies import with_row_keys
-from carestar.operators.ordering import first_row_per_key
+from carestar.operators.ordering import first_row_per_key, last_row_per_key
 from carestar.schemas import EXPORT_COLUMNS, STAR_SCHEMAS, primary_key
 
 
@@ -76,10 +76,20 @@ def patient_rows(raw: DataFrame, as_of: dt.date | str | None = None) -> DataFram
     )
 
 
+PATIENT_INPUTS = ["id", "birthdate", "deathdate", "first", "last", "gender", "city", "state"]
+
+
 def dim_patients(raw: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Patient dimension; age in completed years at death or on ``as_of`` (default today)."""
-    keep = ["id", "birthdate", "deathdate", "first", "last", "gender", "city", "state"]
-    return patient_rows(_ordered(raw, keep), as_of)
+    return patient_rows(_ordered(raw, PATIENT_INPUTS), as_of)
+
+
+def latest_patients(raw: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Patient dimension rows from the *last* row of every id in row order.
+
+    Used when re-exported rows are corrections that replace earlier ones.
+    """
+    return patient_rows(last_row_per_key(raw, "id", keep=PATIENT_INPUTS), as_of)
 
 
 def dim_providers(raw: DataFrame) -> DataFrame:

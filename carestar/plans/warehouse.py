@@ -208,3 +208,59 @@ class Warehouse:
 
 
 __all__ = ["Warehouse", "MART_NAMES", "DIMENSIONS", "EVENT_FACTS", "EXPORTS", "view_name"]
+
+
+# ---------------------------------------------------------------- incremental payer mart
+
+PAYER_MEASURES = "payer_measures"
+
+
+def store_payer_mart(wh: Warehouse) -> None:
+    """Store the payer mart's additive measures and publish the mart from them."""
+    measures = marts.payer_measures(wh.table("fact_encounters"))
+    measures.write.mode("overwrite").format("parquet").saveAsTable(wh.table_name(PAYER_MEASURES))
+    _publish_payer_mart(wh)
+
+
+def refresh_payer_mart(wh: Warehouse, new_encounters: DataFrame) -> None:
+    """Fold the measures of newly inserted encounters into the stored payer measures.
+
+    Only the new rows are aggregated; per payer the stored and new counts and
+    sums are added (NULL-aware), and the mart is republished from the result.
+    Because loads never update stored encounters, this equals a full
+    recomputation over the merged fact.
+    """
+    delta = marts.payer_measures(new_encounters)
+    stored = wh.table(PAYER_MEASURES)
+    sums = ("gross_billed_amount", "total_insurance_payout", "total_patient_out_of_pocket")
+    counts = ("total_claims", "out_of_pocket_visits")
+    d = delta.select("payer_key", *[F.col(c).alias(f"_d_{c}") for c in sums + counts])
+    merged = stored.join(d, "payer_key", "full").select(
+        "payer_key",
+        *[
+            (F.coalesce(c, F.lit(0)) + F.coalesce(f"_d_{c}", F.lit(0))).alias(c)
+            for c in counts
+        ],
+        *[
+            F.when(
+                F.col(c).isNull() & F.col(f"_d_{c}").isNull(), F.lit(None)
+            ).otherwise(F.coalesce(c, F.lit(0)) + F.coalesce(f"_d_{c}", F.lit(0)))
+            .cast("decimal(22,2)")
+            .alias(c)
+            for c in sums
+        ],
+    )
+    location = f"{wh.root}/{wh.star_db}.db/{PAYER_MEASURES}__{uuid.uuid4().hex[:12]}"
+    merged.write.parquet(location)
+    wh.spark.sql(f"ALTER TABLE {wh.table_name(PAYER_MEASURES)} SET LOCATION '{location}'")
+    wh.spark.catalog.refreshTable(wh.table_name(PAYER_MEASURES))
+    _publish_payer_mart(wh)
+
+
+def _publish_payer_mart(wh: Warehouse) -> None:
+    mart = marts.payer_leakage_from_measures(wh.table("dim_payers"), wh.table(PAYER_MEASURES))
+    location = f"{wh.root}/{wh.star_db}.db/vw_payer_claim_leakage__{uuid.uuid4().hex[:12]}"
+    mart.write.parquet(location)
+    target = wh.table_name(view_name("payer_claim_leakage"))
+    wh.spark.sql(f"DROP TABLE IF EXISTS {target}")
+    wh.spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{location}'")
