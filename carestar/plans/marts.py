@@ -41,7 +41,12 @@ def code_set_filter(events: DataFrame, code_col: str, codes: Sequence[str]) -> D
 def coded_threshold_filter(
     readings: DataFrame, code_col: str, value_col: str, thresholds: dict[str, float]
 ) -> DataFrame:
-    """Readings at or above their code's threshold; a NULL value never passes."""
+    """Readings at or above their code's threshold; a NULL value never passes.
+
+    The plain code-list test is stated separately so that it reaches the
+    Parquet scan as a pushed filter; the per-code thresholds apply after.
+    """
+    readings = readings.where(F.col(code_col).isin(list(thresholds)))
     cond = None
     for code, minimum in thresholds.items():
         term = (F.col(code_col) == code) & (F.col(value_col) >= F.lit(minimum))

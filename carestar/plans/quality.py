@@ -300,13 +300,16 @@ def quarantine_invalid_rows(ordered_exports: Mapping[str, DataFrame]) -> DataFra
             )
         if not problems:
             continue
-        positioned = with_row_position(df)
-        found = positioned.select(
+        found = df.select(
             F.lit(table).alias("table_name"),
-            "row_position",
+            ORDER_FILE,
+            ORDER_INDEX,
             F.explode(F.filter(F.array(*problems), lambda x: x.isNotNull())).alias("_p"),
         )
-        frames.append(found.select("table_name", "row_position", "_p.column", "_p.problem", "_p.raw_value"))
+        positioned = with_row_position(found, table=df)
+        frames.append(
+            positioned.select("table_name", "row_position", "_p.column", "_p.problem", "_p.raw_value")
+        )
     return _union(frames)
 
 

@@ -126,10 +126,12 @@ class Warehouse:
         """
         key = primary_key(table)
         batch = batch.select(*STAR_SCHEMAS[table].fieldNames())
-        if batch.where(F.col(key).isNull()).limit(1).count():
-            raise NullKeyError(f"{table}: batch has rows without {key}")
         stored = self.table(table).select(key)
+        # A NULL key never matches a stored key, so such rows survive the
+        # anti-join and are caught on the checkpointed rows, before the append.
         new_rows = batch.join(stored, key, "left_anti").checkpoint(eager=True)
+        if new_rows.where(F.col(key).isNull()).limit(1).count():
+            raise NullKeyError(f"{table}: batch has rows without {key}")
         new_rows.write.insertInto(self.table_name(table))
         self.spark.catalog.refreshTable(self.table_name(table))
         return new_rows

@@ -45,15 +45,22 @@ def with_row_order(df: DataFrame) -> DataFrame:
     )
 
 
-def with_row_position(df: DataFrame, name: str = "row_position") -> DataFrame:
-    """0-based position of every row in the table's row order.
+def with_row_position(
+    df: DataFrame, name: str = "row_position", table: DataFrame | None = None
+) -> DataFrame:
+    """0-based position of every row of ``df`` in its table's row order.
 
-    Rows are numbered within their file by the Parquet row index; each file is
-    offset by the rows of the files before it.  The offsets come from a
+    ``table`` is the whole table when ``df`` is a filtered part of it
+    (default: ``df`` itself).  Rows are numbered within their file by the
+    Parquet row index; each file is offset by the rows of the files before it.
+    A one-file table needs no offsets.  Otherwise the offsets come from a
     one-row-per-file summary, so the join back is bounded by the file count
     and no row is moved to a single task.
     """
-    per_file = df.groupBy(ORDER_FILE).agg(F.count(F.lit(1)).alias("_file_rows"))
+    table = df if table is None else table
+    if len(table.inputFiles()) <= 1:
+        return df.withColumn(name, F.col(ORDER_INDEX).cast("bigint"))
+    per_file = table.groupBy(ORDER_FILE).agg(F.count(F.lit(1)).alias("_file_rows"))
     before = Window.orderBy(ORDER_FILE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select(
         ORDER_FILE, F.coalesce(F.sum("_file_rows").over(before), F.lit(0)).alias("_offset")
