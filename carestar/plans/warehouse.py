@@ -13,9 +13,9 @@ and a star namespace.  Loads are idempotent and restartable:
   folder and then points the table at it, so readers see the old or the new
   version, never a mix.
 
-Rows written by one step are checkpointed before they are appended, so the
-rows appended and the rows reported (or folded into a mart) are the same set
-even if a task is recomputed.
+The rows a step appends are read back from the files its write committed, so
+the rows appended and the rows reported (or folded into a mart) are the same
+set even if a task was recomputed.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,9 @@ class NullKeyError(ValueError):
     """A batch holds rows without a primary key."""
 
 
+NULL_KEY_MARK = "carestar: NULL primary key in"
+
+
 class Warehouse:
     """A warehouse rooted at one folder, with a staging and a star namespace."""
 
@@ -118,23 +122,39 @@ class Warehouse:
 
     # ------------------------------------------------------------ writes
 
+    def table_files(self, table: str) -> set[str]:
+        """Data files of a stored table, as Spark lists them."""
+        self.spark.catalog.refreshTable(self.table_name(table))
+        return set(self.table(table).inputFiles())
+
     def insert_if_absent(self, table: str, batch: DataFrame) -> DataFrame:
         """Append the rows of ``batch`` whose key is not stored; never update.
 
-        ``batch`` must hold unique keys.  A NULL key raises before anything is
-        written.  Returns the appended rows (checkpointed).
+        ``batch`` must hold unique keys.  The anti-join against the stored keys
+        and the append are one write job; a NULL key fails that job, so it
+        commits nothing and :class:`NullKeyError` is raised.  Returns the
+        appended rows, read back from exactly the files the append committed
+        (one writer per table is assumed), so what callers count or fold into a
+        mart is what was stored, even if a task was recomputed.
         """
         key = primary_key(table)
-        batch = batch.select(*STAR_SCHEMAS[table].fieldNames())
+        cols = STAR_SCHEMAS[table].fieldNames()
+        guarded = F.when(
+            F.col(key).isNull(), F.raise_error(F.lit(f"{NULL_KEY_MARK} {table}.{key}"))
+        ).otherwise(F.col(key))
+        batch = batch.select(*[guarded.alias(c) if c == key else F.col(c) for c in cols])
         stored = self.table(table).select(key)
-        # A NULL key never matches a stored key, so such rows survive the
-        # anti-join and are caught on the checkpointed rows, before the append.
-        new_rows = batch.join(stored, key, "left_anti").checkpoint(eager=True)
-        if new_rows.where(F.col(key).isNull()).limit(1).count():
-            raise NullKeyError(f"{table}: batch has rows without {key}")
-        new_rows.write.insertInto(self.table_name(table))
-        self.spark.catalog.refreshTable(self.table_name(table))
-        return new_rows
+        before = self.table_files(table)
+        try:
+            batch.join(stored, key, "left_anti").write.insertInto(self.table_name(table))
+        except Exception as exc:
+            if NULL_KEY_MARK in str(exc):
+                raise NullKeyError(f"{table}: batch has rows without {key}") from exc
+            raise
+        written = sorted(self.table_files(table) - before)
+        if not written:
+            return self.spark.createDataFrame([], STAR_SCHEMAS[table])
+        return self.spark.read.schema(STAR_SCHEMAS[table]).parquet(*written)
 
     def upsert(self, table: str, batch: DataFrame) -> None:
         """Replace stored rows by the batch's rows of the same key, insert the rest.
@@ -175,9 +195,14 @@ class Warehouse:
         return added
 
     def stored_counts(self) -> DataFrame:
-        """``table_name, rows_stored`` for the nine star tables."""
-        rows = [(t, self.rows(t)) for t in STAR_TABLES]
-        return self.spark.createDataFrame(rows, "table_name string, rows_stored bigint")
+        """``table_name, rows_stored`` for the nine star tables (one lazy job)."""
+        counts = [
+            self.table(t).agg(F.count(F.lit(1)).alias("rows_stored")).select(
+                F.lit(t).alias("table_name"), "rows_stored"
+            )
+            for t in STAR_TABLES
+        ]
+        return reduce(DataFrame.unionByName, counts)
 
     # ------------------------------------------------------------ marts
 
