@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from carestar.operators.copies import with_row_keys
 from carestar.operators.ordering import first_row_per_key
 from carestar.operators.sequencing import number_within_groups
-from carestar.plans import approx, identity, marts, quality, reports, star
+from carestar.plans import approx, identity, marts, outcomes, quality, reports, star
 from carestar.plans.warehouse import MART_NAMES, Warehouse, view_name
 from carestar.schemas import (
     EVENT_FACTS,
@@ -307,6 +307,35 @@ def patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame
     return identity.patient_identity_clusters(read_export(spark, source_dir, "patients"))
 
 
+# ---------------------------------------------------------------- care outcomes and facility costs
+
+
+def encounter_readmissions_30d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inpatient stays followed by another inpatient stay within 30 days, per
+    provider and payer of the first stay."""
+    shared_root(spark)
+    x = Exports(spark, source_dir)
+    return outcomes.encounter_readmissions(x.dim_providers(), x.dim_payers(), x.fact_encounters())
+
+
+def hypertension_control_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per diagnosis year: hypertension patients treated, followed up and
+    controlled below 140/90 at their latest readings since treatment."""
+    x = Exports(spark, source_dir)
+    return outcomes.hypertension_control_rate(
+        x.dim_patients(), x.diagnoses(), x.labs(), x.prescriptions()
+    )
+
+
+def procedure_cost_by_organization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Procedures, patients and base cost per facility, linked through encounters."""
+    x = Exports(spark, source_dir)
+    sites = first_row_per_key(x.raw("encounters", ordered=True), "id", keep=["id", "organization"])
+    return outcomes.procedure_cost_by_organization(
+        x.dim_organizations(), sites, outcomes.procedure_rows(x.raw("procedures"))
+    )
+
+
 # ---------------------------------------------------------------- data quality
 
 
