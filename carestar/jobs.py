@@ -21,6 +21,11 @@ from carestar.operators.copies import with_row_keys
 from carestar.operators.ordering import first_row_per_key
 from carestar.operators.sequencing import number_within_groups
 from carestar.plans import approx, identity, marts, outcomes, quality, reports, star
+from carestar.plans.marts import (
+    ENCOUNTER_MEASURE_COLUMNS,
+    MART_PATIENT_COLUMNS,
+    PAYER_MART_COLUMNS,
+)
 from carestar.plans.warehouse import MART_NAMES, Warehouse, view_name
 from carestar.schemas import (
     EVENT_FACTS,
@@ -51,9 +56,10 @@ class Exports:
     def raw(self, table: str, ordered: bool = False) -> DataFrame:
         return read_export(self.spark, self.source_dir, table, ordered=ordered)
 
-    # dimensions and the encounter fact: first row per id in row order
-    def dim_patients(self) -> DataFrame:
-        return star.dim_patients(self.raw("patients", ordered=True), self.as_of)
+    # Dimensions and the encounter fact: first row per id in row order.  Naming
+    # the columns a job reads keeps the others out of the scan and the shuffle.
+    def dim_patients(self, *columns: str) -> DataFrame:
+        return star.dim_patients(self.raw("patients", ordered=True), self.as_of, columns or None)
 
     def dim_providers(self) -> DataFrame:
         return star.dim_providers(self.raw("providers", ordered=True))
@@ -64,8 +70,8 @@ class Exports:
     def dim_organizations(self) -> DataFrame:
         return star.dim_organizations(self.raw("organizations", ordered=True))
 
-    def fact_encounters(self) -> DataFrame:
-        return star.fact_encounters(self.raw("encounters", ordered=True))
+    def fact_encounters(self, *columns: str) -> DataFrame:
+        return star.fact_encounters(self.raw("encounters", ordered=True), columns or None)
 
     # event facts without their row key (what the marts read)
     def diagnoses(self, conform_keys: bool = False) -> DataFrame:
@@ -136,7 +142,7 @@ def hypertension_cohort_progression(spark: SparkSession, source_dir: str) -> Dat
     """Hypertension pathway per diagnosed patient."""
     x = Exports(spark, source_dir)
     return marts.hypertension_cohort_progression(
-        x.dim_patients(), x.diagnoses(), x.labs(), x.prescriptions()
+        x.dim_patients(*MART_PATIENT_COLUMNS), x.diagnoses(), x.labs(), x.prescriptions()
     )
 
 
@@ -144,26 +150,31 @@ def hypertension_cohort_same_day(spark: SparkSession, source_dir: str) -> DataFr
     """Hypertension pathway counting readings any time on the diagnosis day."""
     x = Exports(spark, source_dir)
     return marts.hypertension_cohort_progression(
-        x.dim_patients(), x.diagnoses(), x.labs(), x.prescriptions(), same_day=True
+        x.dim_patients(*MART_PATIENT_COLUMNS), x.diagnoses(), x.labs(), x.prescriptions(),
+        same_day=True,
     )
 
 
 def medication_allergy_safety_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prescriptions paired with the patient's recorded allergies, with a risk label."""
     x = Exports(spark, source_dir)
-    return marts.medication_allergy_safety_alerts(x.dim_patients(), x.prescriptions(), x.allergies())
+    return marts.medication_allergy_safety_alerts(
+        x.dim_patients(*MART_PATIENT_COLUMNS), x.prescriptions(), x.allergies()
+    )
 
 
 def provider_utilization_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Provider workload per encounter class, idle providers included."""
     x = Exports(spark, source_dir)
-    return marts.provider_utilization_performance(x.dim_providers(), x.fact_encounters())
+    return marts.provider_utilization_performance(
+        x.dim_providers(), x.fact_encounters(*ENCOUNTER_MEASURE_COLUMNS)
+    )
 
 
 def payer_claim_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims and coverage per payer, idle payers included."""
     x = Exports(spark, source_dir)
-    return marts.payer_claim_leakage(x.dim_payers(), x.fact_encounters())
+    return marts.payer_claim_leakage(x.dim_payers(), x.fact_encounters(*PAYER_MART_COLUMNS))
 
 
 def first_hypertension_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,20 +207,22 @@ def first_prescription_after_diagnosis(spark: SparkSession, source_dir: str) ->
 def provider_linkage_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Providers, idle providers and encounter share per specialty."""
     x = Exports(spark, source_dir)
-    return reports.provider_linkage_profile(x.dim_providers(), x.fact_encounters())
+    return reports.provider_linkage_profile(x.dim_providers(), x.fact_encounters("provider_key"))
 
 
 def encounter_class_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visits, patients, minutes and revenue per encounter class."""
     x = Exports(spark, source_dir)
-    return reports.encounter_class_throughput(x.dim_providers(), x.fact_encounters())
+    return reports.encounter_class_throughput(
+        x.dim_providers(), x.fact_encounters(*ENCOUNTER_MEASURE_COLUMNS)
+    )
 
 
 def active_drug_allergy_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prescriptions active on the alert date that name a recorded allergen."""
     x = Exports(spark, source_dir)
     return reports.active_drug_allergy_alerts(
-        x.dim_patients(), x.prescriptions(), x.allergies(), ALERT_DATE
+        x.dim_patients("patient_key"), x.prescriptions(), x.allergies(), ALERT_DATE
     )
 
 
@@ -233,12 +246,18 @@ def prescription_allergy_pairs(spark: SparkSession, source_dir: str) -> DataFram
 
 def patient_age_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Age of every patient on the report date, or at death."""
-    return reports.patient_age_as_of(Exports(spark, source_dir).dim_patients())
+    patients = Exports(spark, source_dir).dim_patients(
+        "patient_key", "birth_date", "death_date", "current_or_death_age"
+    )
+    return reports.patient_age_as_of(patients)
 
 
 def encounter_duration_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact length of every encounter in minutes."""
-    return reports.encounter_duration_minutes(Exports(spark, source_dir).fact_encounters())
+    encounters = Exports(spark, source_dir).fact_encounters(
+        "encounter_key", "encounter_class", "encounter_start_timestamp", "encounter_end_timestamp"
+    )
+    return reports.encounter_duration_minutes(encounters)
 
 
 def distinct_prescription_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -248,7 +267,9 @@ def distinct_prescription_events(spark: SparkSession, source_dir: str) -> DataFr
 
 def encounter_class_label_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw encounter class spellings against the canonical classes."""
-    return reports.encounter_class_label_audit(Exports(spark, source_dir).fact_encounters())
+    return reports.encounter_class_label_audit(
+        Exports(spark, source_dir).fact_encounters("encounter_class")
+    )
 
 
 def lab_results_by_code_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -271,7 +292,7 @@ def conform_event_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         "fact_allergies": x.raw("allergies"),
         "fact_lab_results": x.raw("observations"),
     }
-    return reports.conform_event_fact_keys(events, x.fact_encounters())
+    return reports.conform_event_fact_keys(events, x.fact_encounters("encounter_key"))
 
 
 def event_fact_row_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -315,7 +336,11 @@ def encounter_readmissions_30d(spark: SparkSession, source_dir: str) -> DataFram
     provider and payer of the first stay."""
     shared_root(spark)
     x = Exports(spark, source_dir)
-    return outcomes.encounter_readmissions(x.dim_providers(), x.dim_payers(), x.fact_encounters())
+    stays = x.fact_encounters(
+        "encounter_key", "patient_key", "provider_key", "payer_key", "encounter_class",
+        "encounter_start_timestamp", "encounter_end_timestamp",
+    )
+    return outcomes.encounter_readmissions(x.dim_providers(), x.dim_payers(), stays)
 
 
 def hypertension_control_rate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,7 +348,7 @@ def hypertension_control_rate(spark: SparkSession, source_dir: str) -> DataFrame
     controlled below 140/90 at their latest readings since treatment."""
     x = Exports(spark, source_dir)
     return outcomes.hypertension_control_rate(
-        x.dim_patients(), x.diagnoses(), x.labs(), x.prescriptions()
+        x.dim_patients("patient_key"), x.diagnoses(), x.labs(), x.prescriptions()
     )
 
 
@@ -367,7 +392,9 @@ def orphan_reference_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL and unresolved references of every fact."""
     x = Exports(spark, source_dir)
     facts = {
-        "fact_encounters": x.fact_encounters(),
+        "fact_encounters": x.fact_encounters(
+            "patient_key", "provider_key", "payer_key", "organization_key"
+        ),
         "fact_diagnoses": x.diagnoses(),
         "fact_prescriptions": x.prescriptions(),
         "fact_allergies": x.allergies(),
@@ -400,12 +427,16 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_unique_patients_per_provider(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visits and estimated distinct patients per provider."""
-    return approx.approx_unique_patients_per_provider(Exports(spark, source_dir).fact_encounters())
+    encounters = Exports(spark, source_dir).fact_encounters("provider_key", "patient_key")
+    return approx.approx_unique_patients_per_provider(encounters)
 
 
 def approx_visit_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate visit-length percentiles per encounter class."""
-    return approx.approx_visit_duration_quantiles(Exports(spark, source_dir).fact_encounters())
+    encounters = Exports(spark, source_dir).fact_encounters(
+        "encounter_class", "encounter_start_timestamp", "encounter_end_timestamp"
+    )
+    return approx.approx_visit_duration_quantiles(encounters)
 
 
 def approx_bp_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,6 +29,19 @@ LOW_RISK = "LOW RISK: Standard Prescription"
 NO_ALLERGY = "No Documented Allergy"
 UNASSIGNED = "Unassigned"
 
+# Patient-dimension columns the cohort and alert marts show.
+MART_PATIENT_COLUMNS = ("patient_key", "first_name", "last_name", "current_or_death_age", "gender")
+# Encounter-fact columns the visit measures read (provider mart, class throughput).
+ENCOUNTER_MEASURE_COLUMNS = (
+    "encounter_key", "patient_key", "provider_key", "encounter_class",
+    "encounter_start_timestamp", "encounter_end_timestamp", "total_claim_cost",
+)
+# Encounter-fact columns the payer mart reads.
+PAYER_MART_COLUMNS = (
+    "encounter_key", "payer_key", "total_claim_cost", "insurance_covered_amount",
+    "patient_out_of_pocket_cost",
+)
+
 
 # ---------------------------------------------------------------- filters
 

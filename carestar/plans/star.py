@@ -58,30 +58,59 @@ def _conform(col: Column, conform: bool) -> Column:
 # ---------------------------------------------------------------- dimensions
 
 
-def patient_rows(raw: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
-    """Typed patient rows, one per source row (no de-duplication)."""
-    birth = parse_date("birthdate")
-    death = parse_date(blank_to_null("deathdate"))
-    return raw.select(
-        md5_key("id").alias("patient_key"),
-        F.col("id").alias("patient_id"),
-        F.col("first").alias("first_name"),
-        F.col("last").alias("last_name"),
-        F.col("gender"),
-        birth.alias("birth_date"),
-        death.alias("death_date"),
-        completed_years(birth, F.coalesce(death, _as_of(as_of))).alias("current_or_death_age"),
-        F.col("city"),
-        F.col("state"),
-    )
+# Export columns each patient-dimension column is computed from, in output order.
+PATIENT_SOURCES: dict[str, tuple[str, ...]] = {
+    "patient_key": ("id",),
+    "patient_id": ("id",),
+    "first_name": ("first",),
+    "last_name": ("last",),
+    "gender": ("gender",),
+    "birth_date": ("birthdate",),
+    "death_date": ("deathdate",),
+    "current_or_death_age": ("birthdate", "deathdate"),
+    "city": ("city",),
+    "state": ("state",),
+}
+PATIENT_INPUTS = ["id", "birthdate", "deathdate", "first", "last", "gender", "city", "state"]
 
 
-PATIENT_INPUTS = ["id", "birthdate", "deathdate", "first", "last", "gender", "city", "state"]
+def _inputs(sources: dict, columns, order: list[str]) -> list[str]:
+    """Export columns needed for ``columns``, plus ``id``, in export order."""
+    needed = {"id"} | {c for col in columns for c in sources[col]}
+    return [c for c in order if c in needed]
 
 
-def dim_patients(raw: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
-    """Patient dimension; age in completed years at death or on ``as_of`` (default today)."""
-    return patient_rows(_ordered(raw, PATIENT_INPUTS), as_of)
+def patient_rows(
+    raw: DataFrame, as_of: dt.date | str | None = None, columns=None
+) -> DataFrame:
+    """Typed patient rows, one per source row (no de-duplication)."""
+    birth = parse_date("birthdate")
+    death = parse_date(blank_to_null("deathdate"))
+    exprs = {
+        "patient_key": md5_key("id"),
+        "patient_id": F.col("id"),
+        "first_name": F.col("first"),
+        "last_name": F.col("last"),
+        "gender": F.col("gender"),
+        "birth_date": birth,
+        "death_date": death,
+        "current_or_death_age": completed_years(birth, F.coalesce(death, _as_of(as_of))),
+        "city": F.col("city"),
+        "state": F.col("state"),
+    }
+    return raw.select(*[exprs[c].alias(c) for c in (columns or PATIENT_SOURCES)])
+
+
+def dim_patients(raw: DataFrame, as_of: dt.date | str | None = None, columns=None) -> DataFrame:
+    """Patient dimension; age in completed years at death or on ``as_of`` (default today).
+
+    ``columns`` limits the result to the dimension columns a consumer reads:
+    the first row per id is then picked over only the export columns those
+    need, so the scan and the shuffle carry nothing else.  The row picked is
+    the same either way.
+    """
+    columns = list(columns or PATIENT_SOURCES)
+    return patient_rows(_ordered(raw, _inputs(PATIENT_SOURCES, columns, PATIENT_INPUTS)), as_of, columns)
 
 
 def latest_patients(raw: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
@@ -135,34 +164,52 @@ ENCOUNTER_INPUTS = [
     "id", "start", "stop", "patient", "organization", "provider", "payer", "encounterclass",
     "total_claim_cost", "payer_coverage",
 ]
+# Export columns each encounter-fact column is computed from, in output order.
+ENCOUNTER_SOURCES: dict[str, tuple[str, ...]] = {
+    "encounter_key": ("id",),
+    "patient_key": ("patient",),
+    "provider_key": ("provider",),
+    "payer_key": ("payer",),
+    "organization_key": ("organization",),
+    "encounter_class": ("encounterclass",),
+    "encounter_start_timestamp": ("start",),
+    "encounter_end_timestamp": ("stop",),
+    "total_claim_cost": ("total_claim_cost",),
+    "insurance_covered_amount": ("payer_coverage",),
+    "patient_out_of_pocket_cost": ("total_claim_cost", "payer_coverage"),
+}
 
 
-def encounter_rows(raw: DataFrame) -> DataFrame:
+def encounter_rows(raw: DataFrame, columns=None) -> DataFrame:
     """Typed encounter rows, one per source row (no de-duplication)."""
     billed = parse_amount("total_claim_cost")
     covered = parse_amount("payer_coverage")
-    return raw.select(
-        md5_key("id").alias("encounter_key"),
-        md5_key("patient").alias("patient_key"),
-        md5_key("provider").alias("provider_key"),
-        md5_key("payer").alias("payer_key"),
-        md5_key("organization").alias("organization_key"),
-        F.col("encounterclass").alias("encounter_class"),
-        parse_timestamp("start").alias("encounter_start_timestamp"),
-        parse_timestamp("stop").alias("encounter_end_timestamp"),
-        billed.alias("total_claim_cost"),
-        covered.alias("insurance_covered_amount"),
-        (billed - covered).cast(MONEY).alias("patient_out_of_pocket_cost"),
-    )
-
-
-def fact_encounters(raw: DataFrame) -> DataFrame:
+    exprs = {
+        "encounter_key": md5_key("id"),
+        "patient_key": md5_key("patient"),
+        "provider_key": md5_key("provider"),
+        "payer_key": md5_key("payer"),
+        "organization_key": md5_key("organization"),
+        "encounter_class": F.col("encounterclass"),
+        "encounter_start_timestamp": parse_timestamp("start"),
+        "encounter_end_timestamp": parse_timestamp("stop"),
+        "total_claim_cost": billed,
+        "insurance_covered_amount": covered,
+        "patient_out_of_pocket_cost": (billed - covered).cast(MONEY),
+    }
+    return raw.select(*[exprs[c].alias(c) for c in (columns or ENCOUNTER_SOURCES)])
+
+
+def fact_encounters(raw: DataFrame, columns=None) -> DataFrame:
     """Encounter fact: one row per encounter id with hashed links and claim amounts.
 
     Out-of-pocket is billed minus covered, NULL if either is missing, and may
-    be negative when the payer covered more than was billed.
+    be negative when the payer covered more than was billed.  ``columns``
+    limits the result to the fact columns a consumer reads, as for
+    :func:`dim_patients`.
     """
-    return encounter_rows(_ordered(raw, ENCOUNTER_INPUTS))
+    columns = list(columns or ENCOUNTER_SOURCES)
+    return encounter_rows(_ordered(raw, _inputs(ENCOUNTER_SOURCES, columns, ENCOUNTER_INPUTS)), columns)
 
 
 # ---------------------------------------------------------------- event facts
