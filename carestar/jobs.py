@@ -227,10 +227,12 @@ def active_drug_allergy_alerts(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def executive_overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One headline row over the payer and safety-alert marts."""
-    return reports.executive_overview(
-        payer_claim_leakage(spark, source_dir), medication_allergy_safety_alerts(spark, source_dir)
+    """One headline row over the payer mart and the safety-alert counts."""
+    x = Exports(spark, source_dir)
+    high_risk = marts.high_risk_alert_counts(
+        x.dim_patients("patient_key"), x.prescriptions(), x.allergies()
     )
+    return reports.executive_overview(payer_claim_leakage(spark, source_dir), high_risk)
 
 
 def cohort_progression_matrix(spark: SparkSession, source_dir: str) -> DataFrame:

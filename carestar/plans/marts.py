@@ -205,6 +205,42 @@ def medication_allergy_safety_alerts(
     )
 
 
+def high_risk_alert_counts(
+    patients: DataFrame, prescriptions: DataFrame, allergies: DataFrame
+) -> DataFrame:
+    """The number of high-risk rows of :func:`medication_allergy_safety_alerts`
+    and of patients with one, without building the pairs.
+
+    A known patient's high-risk rows are every distinct (drug name, start day)
+    prescription paired with every distinct non-null allergy description, so
+    their number is the product of two per-patient counts.  Each count is a
+    grouped aggregate (map-side partial), so a patient with very many
+    prescriptions or allergies costs one row per task; the alert mart itself
+    grows with that product.  One row: ``high_risk_alerts, patients_with_high_risk``.
+    """
+    rx = (
+        prescriptions.groupBy("patient_key", "medication_name", "prescription_start_date")
+        .agg(F.lit(1).alias("_one"))
+        .groupBy("patient_key")
+        .agg(F.count(F.lit(1)).alias("_rx"))
+    )
+    described = (
+        allergies.where(F.col("allergy_description").isNotNull())
+        .groupBy("patient_key", "allergy_description")
+        .agg(F.lit(1).alias("_one"))
+        .groupBy("patient_key")
+        .agg(F.count(F.lit(1)).alias("_allergies"))
+    )
+    known = patients.select("patient_key").where(F.col("patient_key").isNotNull())
+    per_patient = rx.join(described, "patient_key").join(known, "patient_key", "left_semi")
+    return per_patient.agg(
+        F.coalesce(F.sum(F.col("_rx") * F.col("_allergies")), F.lit(0))
+        .cast("bigint")
+        .alias("high_risk_alerts"),
+        F.count(F.lit(1)).cast("bigint").alias("patients_with_high_risk"),
+    )
+
+
 # ---------------------------------------------------------------- M3
 
 

@@ -24,7 +24,7 @@ from carestar.functions.parsing import (
     rounded_quotient,
 )
 from carestar.operators.allergens import screen
-from carestar.plans.marts import HIGH_RISK, encounter_measures
+from carestar.plans.marts import encounter_measures
 
 # The six canonical encounter classes.
 CANONICAL_CLASSES = ("wellness", "ambulatory", "outpatient", "inpatient", "emergency", "urgentcare")
@@ -109,11 +109,13 @@ def active_drug_allergy_alerts(
     )
 
 
-def executive_overview(payer_mart: DataFrame, alerts_mart: DataFrame) -> DataFrame:
-    """One headline row from the payer mart and the safety-alert mart.
+def executive_overview(payer_mart: DataFrame, high_risk: DataFrame) -> DataFrame:
+    """One headline row from the payer mart and the safety-alert counts.
 
-    Each side is a global aggregate of one row; the two are stacked and folded
-    into one row, so no join is needed.
+    ``high_risk`` is the one-row result of
+    :func:`carestar.plans.marts.high_risk_alert_counts`.  The payer side is a
+    global aggregate of one row; the two rows are stacked and folded into one,
+    so no join is needed.
     """
     money = payer_mart.agg(
         F.sum("total_claims").alias("total_encounters"),
@@ -125,10 +127,7 @@ def executive_overview(payer_mart: DataFrame, alerts_mart: DataFrame) -> DataFra
         (cents("_payout") * 100).alias("_payout_pct"),
         cents("gross_billed_amount").alias("_billed"),
     )
-    high = alerts_mart.where(F.col("alert_severity") == HIGH_RISK).agg(
-        F.count(F.lit(1)).alias("high_risk_alerts"),
-        F.count_distinct("patient_key").alias("patients_with_high_risk"),
-    )
+    high = high_risk
     row = money.unionByName(high, allowMissingColumns=True).agg(
         *[
             F.max(c).alias(c)
