@@ -13,6 +13,7 @@ Dated reports use a fixed report date so that repeated runs agree:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -473,13 +474,20 @@ def load_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     wh = new_warehouse(spark, "load")
     exports = ordered_exports(spark, source_dir)
-    wh.load_star(exports)
-    store_quarantine(wh, spark, source_dir)
-    check = quality.primary_key_check({t: wh.table(t) for t in STAR_TABLES})
-    bad = check.where((F.col("null_keys") > 0) | (F.col("repeated_keys") > 0)).limit(1).count()
+    wh.create()
+    # The quarantine reads only the exports, so it is written while the star loads.
+    with ThreadPoolExecutor(max_workers=1, thread_name_prefix="quarantine") as pool:
+        quarantined = pool.submit(store_quarantine, wh, spark, source_dir)
+        wh.load_star(exports)
+        quarantined.result()
+    # One row per star table; its row count is also the job's result.
+    check = quality.primary_key_check({t: wh.table(t) for t in STAR_TABLES}).collect()
+    bad = [r.table_name for r in check if r.null_keys or r.repeated_keys]
     if bad:
-        raise ValueError("star load stored NULL or repeated keys")
-    return wh.stored_counts()
+        raise ValueError(f"star load stored NULL or repeated keys in {', '.join(bad)}")
+    return spark.createDataFrame(
+        [(r.table_name, r.rows) for r in check], "table_name string, rows_stored bigint"
+    )
 
 
 def store_quarantine(wh: Warehouse, spark: SparkSession, source_dir: str) -> None:

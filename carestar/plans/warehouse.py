@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -182,17 +183,28 @@ class Warehouse:
         return BUILDERS[table](source)
 
     def load_star(
-        self, exports: Mapping[str, DataFrame], tables: Iterable[str] = STAR_TABLES
+        self,
+        exports: Mapping[str, DataFrame],
+        tables: Iterable[str] = STAR_TABLES,
+        concurrent_tables: int = 4,
     ) -> dict[str, int]:
         """Load star tables from exports, inserting only keys not stored yet.
 
-        Returns the number of rows appended per table.
+        The tables are independent, so up to ``concurrent_tables`` of them are
+        loaded at once as concurrent Spark jobs (a small dimension then does
+        not hold the cluster idle while a large fact waits).  Returns the
+        number of rows appended per table; the first failure is raised.
         """
         self.create()
-        added = {}
-        for table in tables:
-            added[table] = self.insert_if_absent(table, self.build(table, exports)).count()
-        return added
+        tables = list(tables)
+
+        def load(table: str) -> int:
+            return self.insert_if_absent(table, self.build(table, exports)).count()
+
+        workers = max(1, min(concurrent_tables, len(tables)))
+        with ThreadPoolExecutor(max_workers=workers, thread_name_prefix="star-load") as pool:
+            counts = list(pool.map(load, tables))
+        return dict(zip(tables, counts))
 
     def stored_counts(self) -> DataFrame:
         """``table_name, rows_stored`` for the nine star tables (one lazy job)."""

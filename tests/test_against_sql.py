@@ -36,3 +36,15 @@ def test_job_matches_sql(spark, name, folder):
     got = getattr(jobs, name)(spark, path).collect()
     assert len(got) == len(expected)
     assert as_multiset(got) == as_multiset(expected)
+
+
+def test_alert_screen_matches_sql_where_it_finds_alerts(spark):
+    """The small folders have no prescription active on the alert date that
+    names a recorded allergen; the larger one has, so the screen is checked
+    there as well."""
+    path = data_dir("sf0.1")
+    sql = (SQL_DIR / "active_drug_allergy_alerts.sql").read_text()
+    expected = duckdb_rows(path, sql)
+    got = jobs.active_drug_allergy_alerts(spark, path).collect()
+    assert len(expected) > 0
+    assert as_multiset(got) == as_multiset(expected)
