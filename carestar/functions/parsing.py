@@ -93,8 +93,12 @@ def completed_years(birth: Column | str, end: Column | str) -> Column:
 
 
 def duration_micros(start: Column | str, end: Column | str) -> Column:
-    """Exact signed length ``end - start`` in microseconds (NULL if either is NULL)."""
-    return F.unix_micros(_c(end).cast("timestamp")) - F.unix_micros(_c(start).cast("timestamp"))
+    """Exact signed length ``end - start`` in microseconds (NULL if either is NULL).
+
+    On wall-clock (``timestamp_ntz``) values this is the wall-clock difference
+    whatever the session time zone: no daylight-saving hour is added or lost.
+    """
+    return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
 
 
 def rounded_quotient(num: str, den: str, scale: int = 2, precision: int = 22) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions.parsing import (
+    duration_micros,
     is_unparseable,
     md5_key,
     parse_amount,
@@ -365,11 +366,7 @@ def late_arrival_report(ordered_exports: Mapping[str, DataFrame]) -> DataFrame:
             df.select(col, ORDER_FILE, ORDER_INDEX)
         ).select("row_position", parse_event_time(col).alias("_t"))
         walked = late_rows(timed, "_t", "row_position").where(F.col("_t").isNotNull())
-        gap = F.when(
-            F.col("_t") < F.col("_prior_max"),
-            F.unix_micros(F.col("_prior_max").cast("timestamp"))
-            - F.unix_micros(F.col("_t").cast("timestamp")),
-        )
+        gap = F.when(F.col("_t") < F.col("_prior_max"), duration_micros("_t", "_prior_max"))
         frames.append(
             walked.agg(
                 F.count(F.lit(1)).alias("rows_timed"),

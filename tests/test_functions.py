@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from carestar.functions.parsing import (
     completed_years,
+    duration_micros,
     parse_amount,
     parse_date,
     parse_event_time,
@@ -81,3 +82,19 @@ def test_rounded_quotient_is_exact(spark, pairs):
         hundredths = (abs(exact) * 100 * 2 + 1) // 2
         expected = Decimal(sign * int(hundredths)) / 100
         assert value == expected
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    """Wall-clock spans across a daylight-saving change keep their length."""
+    df = spark.createDataFrame(
+        [("2020-03-08T01:30:00Z", "2020-03-08T03:30:00Z"), ("2020-11-01T00:30:00Z", "2020-11-01T02:30:00Z")],
+        "s string, e string",
+    ).select(parse_timestamp("s").alias("s"), parse_timestamp("e").alias("e"))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r[0] for r in df.select(duration_micros("s", "e")).collect()]
+            assert got == [7_200_000_000, 7_200_000_000], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
