@@ -355,6 +355,14 @@ def hypertension_control_rate(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def hypertension_followup_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per age band and gender: hypertension patients with and without a
+    blood-pressure reading in the 365 days after diagnosis."""
+    x = Exports(spark, source_dir)
+    patients = x.dim_patients("patient_key", "gender", "current_or_death_age")
+    return outcomes.hypertension_followup_gaps(patients, x.diagnoses(), x.labs())
+
+
 def procedure_cost_by_organization(spark: SparkSession, source_dir: str) -> DataFrame:
     """Procedures, patients and base cost per facility, linked through encounters."""
     x = Exports(spark, source_dir)

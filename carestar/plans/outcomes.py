@@ -4,6 +4,8 @@
   patient within 30 days of discharge, per provider and payer of the first stay.
 * Hypertension control: of the diagnosed cohort, the patients whose latest
   blood-pressure readings after treatment started are below 140/90.
+* Follow-up gaps: diagnosed patients without a blood-pressure reading in the
+  year after diagnosis, a care-gap worklist summed per age band and gender.
 * Procedure cost per facility: procedures linked through their encounter to
   the organization that performed them.
 
@@ -239,6 +241,85 @@ def hypertension_control_rate(
     )
 
 
+# ---------------------------------------------------------------- follow-up gaps
+
+# Days after the diagnosis day within which a blood-pressure reading counts as follow-up.
+FOLLOWUP_DAYS = 365
+
+
+def followup_gap_worklist(
+    patients: DataFrame, diagnoses: DataFrame, labs: DataFrame, days: int = FOLLOWUP_DAYS
+) -> DataFrame:
+    """Per diagnosed patient of the dimension: the first blood-pressure reading
+    day after the diagnosis day and whether follow-up is missing (no reading
+    on the ``days`` days after it).
+
+    Readings are first reduced to distinct (patient, reading day) pairs, so a
+    patient contributes at most one row per calendar day whatever the number
+    of readings; the join to the one-row-per-patient cohort is then bounded
+    per patient by the time span, not by the data size.
+    """
+    anchors = first_hypertension_diagnosis(diagnoses).join(
+        patients.select("patient_key", "gender", F.col("current_or_death_age").alias("age")),
+        "patient_key",
+    )
+    reading_days = (
+        labs.where(
+            F.col("loinc_code").isin(SYSTOLIC, DIASTOLIC)
+            & F.col("patient_key").isNotNull()
+            & F.col("text_date").isNotNull()
+        )
+        .select("patient_key", F.to_date("text_date").alias("reading_day"))
+        .distinct()
+    )
+    first_after = (
+        reading_days.join(anchors.select("patient_key", "diagnosis_date"), "patient_key")
+        .where(F.col("reading_day") > F.col("diagnosis_date"))
+        .groupBy("patient_key")
+        .agg(F.min("reading_day").alias("first_followup_day"))
+    )
+    window_end = F.date_add("diagnosis_date", int(days))
+    return anchors.join(first_after, "patient_key", "left").select(
+        "patient_key",
+        "gender",
+        "age",
+        "diagnosis_date",
+        "first_followup_day",
+        F.coalesce(F.col("first_followup_day") > window_end, F.lit(True)).alias("followup_gap"),
+    )
+
+
+def hypertension_followup_gaps(
+    patients: DataFrame, diagnoses: DataFrame, labs: DataFrame, days: int = FOLLOWUP_DAYS
+) -> DataFrame:
+    """Per ten-year age band and gender: diagnosed patients, patients with a
+    blood-pressure reading in the ``days`` days after diagnosis, patients
+    without one, and that gap as a percentage of the band."""
+    worklist = followup_gap_worklist(patients, diagnoses, labs, days)
+    grouped = worklist.groupBy(
+        (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band"), "gender"
+    ).agg(
+        F.count(F.lit(1)).alias("cohort_patients"),
+        F.count_if(~F.col("followup_gap")).alias("followed_up_patients"),
+        F.count_if("followup_gap").alias("gap_patients"),
+    )
+    return grouped.select(
+        "age_band",
+        "gender",
+        F.col("cohort_patients").cast("bigint"),
+        F.col("followed_up_patients").cast("bigint"),
+        F.col("gap_patients").cast("bigint"),
+        (F.col("gap_patients") * 100).alias("_pct"),
+    ).select(
+        "age_band",
+        "gender",
+        "cohort_patients",
+        "followed_up_patients",
+        "gap_patients",
+        rounded_quotient("_pct", "cohort_patients").alias("gap_pct"),
+    )
+
+
 # ---------------------------------------------------------------- procedure cost
 
 

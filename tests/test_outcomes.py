@@ -145,3 +145,47 @@ def test_procedure_cost_per_facility(spark):
         key("o9"): (None, 1, 1, D("7.00"), D("7.00")),
         None: ("Unlinked", 2, 1, D("30.00"), D("15.00")),
     }
+
+
+def test_followup_gap_bounds(spark):
+    patients = star.dim_patients(raw(spark, "patients", [
+        {"id": "p1", "birthdate": "1950-01-01", "gender": "F"},
+        {"id": "p2", "birthdate": "1955-06-01", "gender": "F"},
+        {"id": "p3", "birthdate": "1980-01-01", "gender": "M"},
+        {"id": "p4", "birthdate": "1981-01-01", "gender": "M"},
+    ]), "2025-02-28")
+    diagnoses = star.diagnosis_rows(raw(spark, "conditions", [
+        {"patient": p, "code": "59621000", "start": "2020-01-01"} for p in ("p1", "p2", "p3", "p4")
+    ], ordered=False))
+    labs = star.lab_rows(raw(spark, "observations", [
+        # p1: a reading on the diagnosis day is not follow-up; one 365 days later is
+        {"patient": "p1", "code": "8480-6", "value": "150", "date": "2020-01-01T09:00:00Z"},
+        {"patient": "p1", "code": "8462-4", "value": "", "date": "2020-12-31T23:59:59Z"},
+        # p2: the first reading after diagnosis comes on day 366
+        {"patient": "p2", "code": "8480-6", "value": "120", "date": "2021-01-01T00:00:00Z"},
+        # p3: readings of another code do not count
+        {"patient": "p3", "code": "29463-7", "value": "80", "date": "2020-02-01T00:00:00Z"},
+        # p4: many readings on one day count once
+        {"patient": "p4", "code": "8480-6", "value": "130", "date": "2020-03-01T08:00:00Z"},
+        {"patient": "p4", "code": "8480-6", "value": "131", "date": "2020-03-01T09:00:00Z"},
+    ], ordered=False))
+    gaps = {
+        r.patient_key: (r.first_followup_day and r.first_followup_day.isoformat(), r.followup_gap)
+        for r in outcomes.followup_gap_worklist(patients, diagnoses, labs).collect()
+    }
+    assert gaps == {
+        key("p1"): ("2020-12-31", False),
+        key("p2"): ("2021-01-01", True),
+        key("p3"): (None, True),
+        key("p4"): ("2020-03-01", False),
+    }
+    rows = {
+        (r.age_band, r.gender): tuple(r)[2:]
+        for r in outcomes.hypertension_followup_gaps(patients, diagnoses, labs).collect()
+    }
+    # p1 is 75 and p2 69 on the report date; p3 and p4 are 45 and 44
+    assert rows == {
+        (70, "F"): (1, 1, 0, D("0.00")),
+        (60, "F"): (1, 0, 1, D("100.00")),
+        (40, "M"): (2, 1, 1, D("50.00")),
+    }
