@@ -5,8 +5,8 @@ keeps its progress in a checkpoint folder, so a stopped query resumes where it
 left off.  Exactly-once results come from the sink:
 
 * appends go to Spark's file sink, whose commit log never re-adds a batch;
-* merges into the encounter fact are insert-if-absent by key, so a batch that
-  is replayed after a failure adds nothing twice;
+* the encounter fact drops repeated ids with streaming de-duplication state
+  kept in the checkpoint, so an id lands once however often it re-arrives;
 * running totals are kept as streaming aggregation state and rewritten whole
   each batch (complete mode), so a replay rewrites the same totals.
 
@@ -29,10 +29,9 @@ from carestar.functions.parsing import (
     parse_timestamp,
 )
 from carestar.operators.allergens import screen
-from carestar.operators.ordering import first_row_per_key
 from carestar.plans import star
 from carestar.plans.marts import ELEVATED_BP_THRESHOLDS
-from carestar.schemas import STAR_SCHEMAS, export_schema
+from carestar.schemas import export_schema
 from carestar.sources.exports import ORDER_FILE, ORDER_INDEX
 
 
@@ -68,17 +67,18 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 # ---------------------------------------------------------------- encounter fact
 
 
-def merge_encounters(spark: SparkSession, table_path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch body: insert the batch's new encounter ids into the stored fact."""
+def encounter_fact_stream(stream: DataFrame) -> DataFrame:
+    """Encounter fact rows of a stream, one per id over the stream's whole life.
 
-    schema = STAR_SCHEMAS["fact_encounters"]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = spark.read.schema(schema).parquet(table_path).select("encounter_key")
-        rows = star.fact_encounters(batch).join(stored, "encounter_key", "left_anti")
-        rows.write.mode("append").parquet(table_path)
-
-    return merge
+    Repeated ids are dropped by the stream's own de-duplication state, kept
+    in the checkpoint and partitioned by id across the cluster, so a
+    micro-batch costs a lookup per arriving row rather than a scan of the
+    stored fact.  Among rows of one id the first to arrive wins; rows
+    without an id never land.  The state holds every id seen, so a large
+    deployment should run it on the RocksDB state store.
+    """
+    ids = stream.where(F.col("id").isNotNull()).dropDuplicates(["id"])
+    return star.encounter_rows(ids)
 
 
 def ingest_encounters(
@@ -89,15 +89,13 @@ def ingest_encounters(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Stream encounter exports into the encounter fact, once per id.
+    """Stream encounter exports into the stored encounter fact, once per id.
 
-    The fact folder is created empty first, so every batch can anti-join
-    against it.
+    The file sink's commit log makes every micro-batch land exactly once,
+    also when it is replayed after a stop.
     """
-    schema = STAR_SCHEMAS["fact_encounters"]
-    spark.createDataFrame([], schema).write.mode("append").parquet(table_path)
-    stream = read_stream(spark, source, "encounters", max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(merge_encounters(spark, table_path))
+    rows = encounter_fact_stream(read_stream(spark, source, "encounters", max_files_per_trigger))
+    writer = rows.writeStream.format("parquet").option("path", table_path).outputMode("append")
     return _start(writer, checkpoint, available_now)
 
 

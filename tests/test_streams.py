@@ -6,6 +6,8 @@ import os
 import shutil
 import tempfile
 
+from pyspark.sql import functions as F
+
 from carestar import jobs
 from carestar.schemas import STAR_SCHEMAS
 from carestar.streaming import ingest
@@ -34,6 +36,15 @@ def test_encounter_ingest_survives_restarts(spark):
     expected = jobs.fact_encounters(spark, src)
     assert got.count() == expected.count() == got.select("encounter_key").distinct().count()
     assert got.where("encounter_key is null").count() == 0
+    # ids whose source rows are all identical land with exactly the batch values
+    raw = spark.read.parquet(f"{src}/raw_encounters.parquet").where("id is not null")
+    fixed = (
+        raw.distinct().groupBy("id").count().where("count = 1")
+        .select(F.md5("id").alias("encounter_key"))
+    )
+    assert as_multiset(got.join(fixed, "encounter_key", "left_semi").collect()) == as_multiset(
+        expected.join(fixed, "encounter_key", "left_semi").collect()
+    )
 
 
 def test_observation_append_exactly_once(spark):
