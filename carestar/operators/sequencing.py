@@ -31,14 +31,17 @@ def number_within_groups(
 ) -> DataFrame:
     """Number the rows of every ``group`` 1, 2, ... in ``order``.
 
-    ``order`` holds sort expressions (with their NULL placement).  Rows tied
+    ``order`` holds sort expressions (with their NULL placement).  The rows
+    are range-partitioned into ``partitions`` parts (default: the session's
+    ``spark.sql.shuffle.partitions``).  Rows tied
     on the whole order get consecutive numbers in an unspecified order.  The
     locally numbered rows are checkpointed to the session's checkpoint folder
     so that the numbers stay fixed if a task is recomputed after an executor
     loss.
     """
     spark = df.sparkSession
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
+    # The session's shuffle partition count is the knob sized to the data.
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     sort_key = [F.col(group).asc_nulls_last(), *order]
     local = (
         df.repartitionByRange(n, *sort_key)
