@@ -62,6 +62,11 @@ class NullKeyError(ValueError):
 
 NULL_KEY_MARK = "carestar: NULL primary key in"
 
+# Star tables stored bucketed by their key: the facts, which grow largest.  A
+# load's anti-join against the stored keys then shuffles only the new batch,
+# and the key check reads each bucket where it lies.
+BUCKETED_TABLES: tuple[str, ...] = ("fact_encounters", *EVENT_FACTS)
+
 
 class Warehouse:
     """A warehouse rooted at one folder, with a staging and a star namespace."""
@@ -73,12 +78,15 @@ class Warehouse:
         star_db: str = "dw",
         staging_db: str = "staging",
         as_of: dt.date | str | None = None,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.star_db = star_db
         self.staging_db = staging_db
         self.as_of = as_of
+        # Buckets of new fact tables; tables already created keep their own.
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     # ------------------------------------------------------------ namespaces
 
@@ -93,12 +101,24 @@ class Warehouse:
                 f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{db}.db'"
             )
         for table in STAR_TABLES:
+            bucketed = (
+                f"CLUSTERED BY (`{primary_key(table)}`) INTO {self.buckets} BUCKETS "
+                if table in BUCKETED_TABLES
+                else ""
+            )
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.table_name(table)} "
-                f"({ddl(STAR_SCHEMAS[table])}) USING parquet "
+                f"({ddl(STAR_SCHEMAS[table])}) USING parquet {bucketed}"
                 f"LOCATION '{self.root}/{self.star_db}.db/{table}'"
             )
 
+    def bucket_count(self, table: str) -> int | None:
+        """The number of buckets of a stored table, or None if it is not bucketed."""
+        for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(table)}").collect():
+            if row.col_name == "Num Buckets":
+                return int(row.data_type)
+        return None
+
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.table_name(table))
 
@@ -168,8 +188,17 @@ class Warehouse:
         batch = batch.select(*cols)
         kept = self.table(table).join(batch.select(key), key, "left_anti")
         merged = kept.unionByName(batch)
-        location = f"{self.root}/{self.star_db}.db/{table}__{uuid.uuid4().hex[:12]}"
-        merged.write.parquet(location)
+        suffix = uuid.uuid4().hex[:12]
+        location = f"{self.root}/{self.star_db}.db/{table}__{suffix}"
+        buckets = self.bucket_count(table)
+        if buckets:
+            # Written through a table of the same bucketing, so the files
+            # follow the stored table's bucket layout.
+            staged = self.table_name(f"{table}__{suffix}")
+            merged.write.format("parquet").bucketBy(buckets, key).option("path", location).saveAsTable(staged)
+            self.spark.sql(f"DROP TABLE {staged}")
+        else:
+            merged.write.parquet(location)
         self.spark.sql(f"ALTER TABLE {self.table_name(table)} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(self.table_name(table))
 

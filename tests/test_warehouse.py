@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 import pytest
@@ -15,6 +16,10 @@ from tests.conftest import data_dir
 from tests.helpers import raw
 
 
+def md5(text: str) -> str:
+    return hashlib.md5(text.encode()).hexdigest()
+
+
 @pytest.fixture()
 def wh(spark):
     root = tempfile.mkdtemp(prefix="carestar-wh-")
@@ -92,3 +97,44 @@ def test_reload_adds_nothing_and_repeats_keep_their_rows(spark):
 def test_load_reconciliation_balances(spark):
     for r in jobs.load_reconciliation(spark, data_dir("odd")).collect():
         assert r.source_rows == r.rejected_null_id + r.skipped_repeats + r.stored
+
+
+def test_upsert_into_bucketed_fact_keeps_its_buckets(spark, wh):
+    # made-up encounters; the second batch corrects e1 and adds e3
+    one = raw(spark, "encounters", [
+        {"id": "e1", "patient": "p1", "total_claim_cost": "10.00", "start": "2020-01-01T08:00:00Z"},
+        {"id": "e2", "patient": "p2", "total_claim_cost": "20.00", "start": "2020-01-02T08:00:00Z"},
+    ])
+    two = raw(spark, "encounters", [
+        {"id": "e1", "patient": "p1", "total_claim_cost": "11.00", "start": "2020-01-01T08:00:00Z"},
+        {"id": "e3", "patient": "p3", "total_claim_cost": "30.00", "start": "2020-01-03T08:00:00Z"},
+    ])
+    buckets = wh.bucket_count("fact_encounters")
+    assert buckets and wh.bucket_count("dim_patients") is None
+    wh.upsert("fact_encounters", star.fact_encounters(one))
+    wh.upsert("fact_encounters", star.fact_encounters(two))
+    assert wh.bucket_count("fact_encounters") == buckets
+    got = {r.encounter_key: str(r.total_claim_cost) for r in wh.table("fact_encounters").collect()}
+    assert got == {md5("e1"): "11.00", md5("e2"): "20.00", md5("e3"): "30.00"}
+    # every row sits in the bucket its key hashes to
+    in_place = wh.table("fact_encounters").select(
+        F.expr(f"pmod(hash(encounter_key), {buckets})").alias("bucket"),
+        F.expr("cast(regexp_extract(input_file_name(), '_([0-9]+)(\\\\.c000)?\\\\.', 1) as int)").alias("file_bucket"),
+    )
+    assert in_place.where("file_bucket is null").count() == 0
+    assert in_place.where("bucket != file_bucket").count() == 0
+
+
+def test_inserted_fact_rows_land_in_their_buckets(spark, wh):
+    # made-up encounters
+    batch = raw(spark, "encounters", [
+        {"id": f"e{i}", "patient": f"p{i % 3}", "start": "2020-01-01T08:00:00Z"} for i in range(40)
+    ])
+    wh.insert_if_absent("fact_encounters", star.fact_encounters(batch))
+    buckets = wh.bucket_count("fact_encounters")
+    placed = wh.table("fact_encounters").select(
+        F.expr(f"pmod(hash(encounter_key), {buckets})").alias("bucket"),
+        F.expr("cast(regexp_extract(input_file_name(), '_([0-9]+)(\\\\.c000)?\\\\.', 1) as int)").alias("file_bucket"),
+    )
+    assert placed.count() == 40
+    assert placed.where("file_bucket is null or bucket != file_bucket").count() == 0
