@@ -219,6 +219,13 @@ def encounter_class_throughput(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+def payer_mix_by_encounter_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each payer's share of visits and billed amount within each encounter class."""
+    x = Exports(spark, source_dir)
+    encounters = x.fact_encounters("encounter_key", "payer_key", "encounter_class", "total_claim_cost")
+    return reports.payer_mix_by_encounter_class(x.dim_payers(), encounters)
+
+
 def active_drug_allergy_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prescriptions active on the alert date that name a recorded allergen."""
     x = Exports(spark, source_dir)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions.parsing import (
@@ -81,6 +81,48 @@ def encounter_class_throughput(providers: DataFrame, encounters: DataFrame) -> D
     )
 
 
+def canonical_class(col: str = "encounter_class") -> Column:
+    """The encounter class trimmed and lower-cased when it is one of the six
+    canonical classes, else ``unknown`` (NULL and blank included)."""
+    folded = F.lower(F.trim(F.col(col)))
+    return F.when(folded.isin(list(CANONICAL_CLASSES)), folded).otherwise(F.lit("unknown"))
+
+
+def payer_mix_by_encounter_class(payers: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Per canonical encounter class and payer: visits, billed amount and the
+    payer's share of the class's visits and billed amount, in percent.
+
+    Encounters are reduced to one row per (class, payer key) first; the class
+    totals are then a window over that small table.  Payer keys missing from
+    the payer dimension keep their row with a NULL name; encounters without a
+    payer form their own row.  Payers without visits in a class have no row.
+    """
+    per = encounters.groupBy(canonical_class().alias("encounter_class"), "payer_key").agg(
+        F.count("encounter_key").alias("visits"),
+        F.sum("total_claim_cost").alias("billed_amount"),
+    )
+    in_class = Window.partitionBy("encounter_class")
+    shares = per.select(
+        "encounter_class",
+        "payer_key",
+        "visits",
+        "billed_amount",
+        (F.col("visits") * 100).alias("_visits_pct"),
+        F.sum("visits").over(in_class).alias("_class_visits"),
+        (cents("billed_amount") * 100).alias("_billed_pct"),
+        cents(F.sum("billed_amount").over(in_class)).alias("_class_billed"),
+    )
+    return shares.join(payers.select("payer_key", "payer_name"), "payer_key", "left").select(
+        "encounter_class",
+        "payer_key",
+        "payer_name",
+        F.col("visits").cast("bigint"),
+        F.col("billed_amount").cast(WIDE_MONEY),
+        rounded_quotient("_visits_pct", "_class_visits").alias("visit_share_pct"),
+        rounded_quotient("_billed_pct", "_class_billed").alias("billed_share_pct"),
+    )
+
+
 def active_drug_allergy_alerts(
     patients: DataFrame, prescriptions: DataFrame, allergies: DataFrame, as_of: dt.date | str
 ) -> DataFrame:
