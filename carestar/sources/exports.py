@@ -3,7 +3,7 @@
 An export folder holds one Parquet file (or folder of files) per export,
 named ``raw_<table>.parquet``.  Schemas are declared, never inferred.
 
-Several contracts speak of a table's *row order* (the first row of a repeated
+Several jobs depend on a table's *row order* (the first row of a repeated
 id wins, a row's position, rows arriving late).  Row order is the order of
 (file path, row index within the file), both taken from Spark's hidden
 ``_metadata`` column of the Parquet source, so it is a property of the stored
