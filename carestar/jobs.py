@@ -353,6 +353,17 @@ def encounter_readmissions_30d(spark: SparkSession, source_dir: str) -> DataFram
     return outcomes.encounter_readmissions(x.dim_providers(), x.dim_payers(), stays)
 
 
+def readmission_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Diagnoses recorded at inpatient stays that were 30-day readmissions, per code."""
+    shared_root(spark)
+    x = Exports(spark, source_dir)
+    stays = x.fact_encounters(
+        "encounter_key", "patient_key", "provider_key", "payer_key", "encounter_class",
+        "encounter_start_timestamp", "encounter_end_timestamp",
+    )
+    return outcomes.readmission_reasons(stays, x.diagnoses(conform_keys=True))
+
+
 def hypertension_control_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per diagnosis year: hypertension patients treated, followed up and
     controlled below 140/90 at their latest readings since treatment."""

@@ -69,8 +69,9 @@ def inpatient_stays(encounters: DataFrame) -> DataFrame:
 
 
 def stays_with_next_admission(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
-    """Every inpatient stay with the patient's next inpatient admission and a
-    ``readmitted`` flag (next admission no later than discharge + ``days``).
+    """Every inpatient stay with the patient's next inpatient stay (its key and
+    admission) and a ``readmitted`` flag (next admission no later than
+    discharge + ``days``).
 
     Stays are numbered per patient in (admission, encounter key) order by
     :func:`number_within_groups`, which spreads a patient with very many stays
@@ -85,6 +86,7 @@ def stays_with_next_admission(encounters: DataFrame, days: int = READMISSION_DAY
     following = stays.select(
         "patient_key",
         (F.col("seq") - 1).alias("seq"),
+        F.col("encounter_key").alias("next_encounter_key"),
         F.col("admitted").alias("next_admitted"),
     )
     window_end = F.col("discharged") + F.expr(f"INTERVAL {int(days)} DAYS")
@@ -95,6 +97,7 @@ def stays_with_next_admission(encounters: DataFrame, days: int = READMISSION_DAY
         "payer_key",
         "admitted",
         "discharged",
+        "next_encounter_key",
         "next_admitted",
         F.coalesce(F.col("next_admitted") <= window_end, F.lit(False)).alias("readmitted"),
     )
@@ -135,6 +138,41 @@ def encounter_readmissions(
     )
 
 
+def readmission_reasons(
+    encounters: DataFrame, diagnoses: DataFrame, days: int = READMISSION_DAYS
+) -> DataFrame:
+    """Per condition code recorded at readmitting stays: the readmissions that
+    carry it and their patients.
+
+    A readmitting stay is the next inpatient stay that followed a discharge
+    within ``days`` days.  ``diagnoses`` must carry hashed encounter links
+    (``conform_keys=True``) so they join to the encounter key.  A code counts
+    once per readmission however often it was recorded there; readmissions
+    without a recorded diagnosis are reported under a NULL code.
+    """
+    readmitting = (
+        stays_with_next_admission(encounters, days)
+        .where("readmitted")
+        .select(F.col("next_encounter_key").alias("encounter_key"), "patient_key")
+    )
+    codes = diagnoses.where(F.col("encounter_key").isNotNull()).select(
+        "encounter_key", "condition_code"
+    ).distinct()
+    per_code = (
+        readmitting.join(codes, "encounter_key", "left")
+        .groupBy("condition_code")
+        .agg(
+            F.count(F.lit(1)).alias("readmissions"),
+            F.count_distinct("patient_key").alias("patients"),
+        )
+    )
+    return per_code.select(
+        "condition_code",
+        F.col("readmissions").cast("bigint"),
+        F.col("patients").cast("bigint"),
+    )
+
+
 # ---------------------------------------------------------------- hypertension control
 
 

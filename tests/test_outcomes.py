@@ -71,6 +71,19 @@ def test_next_admission_and_thirty_day_bound(spark):
     d2 = rows[(key("d2"), key("y1"))]
     assert (d2.provider_name, d2.index_stays, d2.readmissions_30d) == (None, 2, 1)
     assert d2.readmission_rate_pct == D("50.00")
+    # readmitting stays are s2 (after s1) and s7 (after s6); s3 is not one
+    diagnoses = star.diagnosis_rows(raw(spark, "conditions", [
+        {"patient": "pa", "encounter": "s2", "code": "A", "start": "2020-02-04"},
+        {"patient": "pa", "encounter": "s2", "code": "A", "start": "2020-02-04"},
+        {"patient": "pa", "encounter": "s2", "code": "B", "start": "2020-02-04"},
+        {"patient": "pa", "encounter": "s3", "code": "C", "start": "2020-06-01"},
+        {"patient": "pa", "encounter": "", "code": "D", "start": "2020-06-01"},
+    ], ordered=False), conform_keys=True)
+    reasons = {
+        r.condition_code: (r.readmissions, r.patients)
+        for r in outcomes.readmission_reasons(facts, diagnoses).collect()
+    }
+    assert reasons == {"A": (1, 1), "B": (1, 1), None: (1, 1)}
 
 
 def test_hypertension_control_per_diagnosis_year(spark):
