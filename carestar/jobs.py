@@ -62,14 +62,14 @@ class Exports:
     def dim_patients(self, *columns: str) -> DataFrame:
         return star.dim_patients(self.raw("patients", ordered=True), self.as_of, columns or None)
 
-    def dim_providers(self) -> DataFrame:
-        return star.dim_providers(self.raw("providers", ordered=True))
+    def dim_providers(self, *columns: str) -> DataFrame:
+        return star.dim_providers(self.raw("providers", ordered=True), columns or None)
 
     def dim_payers(self) -> DataFrame:
         return star.dim_payers(self.raw("payers", ordered=True))
 
-    def dim_organizations(self) -> DataFrame:
-        return star.dim_organizations(self.raw("organizations", ordered=True))
+    def dim_organizations(self, *columns: str) -> DataFrame:
+        return star.dim_organizations(self.raw("organizations", ordered=True), columns or None)
 
     def fact_encounters(self, *columns: str) -> DataFrame:
         return star.fact_encounters(self.raw("encounters", ordered=True), columns or None)
@@ -168,7 +168,8 @@ def provider_utilization_performance(spark: SparkSession, source_dir: str) -> Da
     """Provider workload per encounter class, idle providers included."""
     x = Exports(spark, source_dir)
     return marts.provider_utilization_performance(
-        x.dim_providers(), x.fact_encounters(*ENCOUNTER_MEASURE_COLUMNS)
+        x.dim_providers("provider_key", "provider_name", "specialty"),
+        x.fact_encounters(*ENCOUNTER_MEASURE_COLUMNS),
     )
 
 
@@ -208,14 +209,16 @@ def first_prescription_after_diagnosis(spark: SparkSession, source_dir: str) ->
 def provider_linkage_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Providers, idle providers and encounter share per specialty."""
     x = Exports(spark, source_dir)
-    return reports.provider_linkage_profile(x.dim_providers(), x.fact_encounters("provider_key"))
+    return reports.provider_linkage_profile(
+        x.dim_providers("provider_key", "specialty"), x.fact_encounters("provider_key")
+    )
 
 
 def encounter_class_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visits, patients, minutes and revenue per encounter class."""
     x = Exports(spark, source_dir)
     return reports.encounter_class_throughput(
-        x.dim_providers(), x.fact_encounters(*ENCOUNTER_MEASURE_COLUMNS)
+        x.dim_providers("provider_key"), x.fact_encounters(*ENCOUNTER_MEASURE_COLUMNS)
     )
 
 
@@ -350,7 +353,9 @@ def encounter_readmissions_30d(spark: SparkSession, source_dir: str) -> DataFram
         "encounter_key", "patient_key", "provider_key", "payer_key", "encounter_class",
         "encounter_start_timestamp", "encounter_end_timestamp",
     )
-    return outcomes.encounter_readmissions(x.dim_providers(), x.dim_payers(), stays)
+    return outcomes.encounter_readmissions(
+        x.dim_providers("provider_key", "provider_name"), x.dim_payers(), stays
+    )
 
 
 def readmission_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -386,7 +391,9 @@ def procedure_cost_by_organization(spark: SparkSession, source_dir: str) -> Data
     x = Exports(spark, source_dir)
     sites = first_row_per_key(x.raw("encounters", ordered=True), "id", keep=["id", "organization"])
     return outcomes.procedure_cost_by_organization(
-        x.dim_organizations(), sites, outcomes.procedure_rows(x.raw("procedures"))
+        x.dim_organizations("organization_key", "organization_name"),
+        sites,
+        outcomes.procedure_rows(x.raw("procedures")),
     )
 
 

@@ -121,17 +121,31 @@ def latest_patients(raw: DataFrame, as_of: dt.date | str | None = None) -> DataF
     return patient_rows(last_row_per_key(raw, "id", keep=PATIENT_INPUTS), as_of)
 
 
-def dim_providers(raw: DataFrame) -> DataFrame:
-    """Provider dimension; the organization link is dropped."""
-    keep = ["id", "name", "specialty", "city", "state"]
-    return _ordered(raw, keep).select(
-        md5_key("id").alias("provider_key"),
-        F.col("id").alias("provider_id"),
-        F.col("name").alias("provider_name"),
-        "specialty",
-        "city",
-        "state",
-    )
+# Export columns each provider-dimension column is computed from, in output order.
+PROVIDER_SOURCES: dict[str, tuple[str, ...]] = {
+    "provider_key": ("id",),
+    "provider_id": ("id",),
+    "provider_name": ("name",),
+    "specialty": ("specialty",),
+    "city": ("city",),
+    "state": ("state",),
+}
+
+
+def dim_providers(raw: DataFrame, columns=None) -> DataFrame:
+    """Provider dimension; the organization link is dropped.  ``columns`` limits
+    it to the columns a consumer reads, as for :func:`dim_patients`."""
+    columns = list(columns or PROVIDER_SOURCES)
+    keep = _inputs(PROVIDER_SOURCES, columns, ["id", "name", "specialty", "city", "state"])
+    exprs = {
+        "provider_key": md5_key("id"),
+        "provider_id": F.col("id"),
+        "provider_name": F.col("name"),
+        "specialty": F.col("specialty"),
+        "city": F.col("city"),
+        "state": F.col("state"),
+    }
+    return _ordered(raw, keep).select(*[exprs[c].alias(c) for c in columns])
 
 
 def dim_payers(raw: DataFrame) -> DataFrame:
@@ -146,16 +160,29 @@ def dim_payers(raw: DataFrame) -> DataFrame:
     )
 
 
-def dim_organizations(raw: DataFrame) -> DataFrame:
-    """Organization (facility) dimension."""
-    keep = ["id", "name", "city", "state"]
-    return _ordered(raw, keep).select(
-        md5_key("id").alias("organization_key"),
-        F.col("id").alias("organization_id"),
-        F.col("name").alias("organization_name"),
-        "city",
-        "state",
-    )
+# Export columns each organization-dimension column is computed from, in output order.
+ORGANIZATION_SOURCES: dict[str, tuple[str, ...]] = {
+    "organization_key": ("id",),
+    "organization_id": ("id",),
+    "organization_name": ("name",),
+    "city": ("city",),
+    "state": ("state",),
+}
+
+
+def dim_organizations(raw: DataFrame, columns=None) -> DataFrame:
+    """Organization (facility) dimension.  ``columns`` limits it to the columns a
+    consumer reads, as for :func:`dim_patients`."""
+    columns = list(columns or ORGANIZATION_SOURCES)
+    keep = _inputs(ORGANIZATION_SOURCES, columns, ["id", "name", "city", "state"])
+    exprs = {
+        "organization_key": md5_key("id"),
+        "organization_id": F.col("id"),
+        "organization_name": F.col("name"),
+        "city": F.col("city"),
+        "state": F.col("state"),
+    }
+    return _ordered(raw, keep).select(*[exprs[c].alias(c) for c in columns])
 
 
 # ---------------------------------------------------------------- encounter fact
