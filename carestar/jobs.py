@@ -229,6 +229,15 @@ def payer_mix_by_encounter_class(spark: SparkSession, source_dir: str) -> DataFr
     return reports.payer_mix_by_encounter_class(x.dim_payers(), encounters)
 
 
+def monthly_encounter_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits, patients, billed and covered amounts per month and encounter class."""
+    encounters = Exports(spark, source_dir).fact_encounters(
+        "encounter_key", "patient_key", "encounter_class", "encounter_start_timestamp",
+        "total_claim_cost", "insurance_covered_amount",
+    )
+    return reports.monthly_encounter_trend(encounters)
+
+
 def active_drug_allergy_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prescriptions active on the alert date that name a recorded allergen."""
     x = Exports(spark, source_dir)

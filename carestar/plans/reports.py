@@ -123,6 +123,43 @@ def payer_mix_by_encounter_class(payers: DataFrame, encounters: DataFrame) -> Da
     )
 
 
+def monthly_encounter_trend(encounters: DataFrame) -> DataFrame:
+    """Per calendar month of the visit start and canonical class: visits,
+    distinct patients, billed and covered amounts and the coverage percentage.
+
+    Visits without a start time are left out.  Coverage is 100 x covered over
+    billed (sums skip NULLs), NULL when nothing was billed.
+    """
+    timed = encounters.where(F.col("encounter_start_timestamp").isNotNull())
+    per = timed.groupBy(
+        F.trunc(F.to_date("encounter_start_timestamp"), "month").alias("month"),
+        canonical_class().alias("encounter_class"),
+    ).agg(
+        F.count("encounter_key").alias("visits"),
+        F.count_distinct("patient_key").alias("patients"),
+        F.sum("total_claim_cost").alias("billed_amount"),
+        F.sum("insurance_covered_amount").alias("covered_amount"),
+    )
+    return per.select(
+        "month",
+        "encounter_class",
+        F.col("visits").cast("bigint"),
+        F.col("patients").cast("bigint"),
+        F.col("billed_amount").cast(WIDE_MONEY),
+        F.col("covered_amount").cast(WIDE_MONEY),
+        (cents("covered_amount") * 100).alias("_pct"),
+        cents("billed_amount").alias("_billed"),
+    ).select(
+        "month",
+        "encounter_class",
+        "visits",
+        "patients",
+        "billed_amount",
+        "covered_amount",
+        rounded_quotient("_pct", "_billed").alias("coverage_pct"),
+    )
+
+
 def active_drug_allergy_alerts(
     patients: DataFrame, prescriptions: DataFrame, allergies: DataFrame, as_of: dt.date | str
 ) -> DataFrame:
