@@ -395,6 +395,12 @@ def hypertension_followup_gaps(spark: SparkSession, source_dir: str) -> DataFram
     return outcomes.hypertension_followup_gaps(patients, x.diagnoses(), x.labs())
 
 
+def medication_therapy_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps of more than 30 days between consecutive prescriptions of a patient's drug."""
+    shared_root(spark)
+    return outcomes.medication_therapy_gaps(Exports(spark, source_dir).prescriptions())
+
+
 def procedure_cost_by_organization(spark: SparkSession, source_dir: str) -> DataFrame:
     """Procedures, patients and base cost per facility, linked through encounters."""
     x = Exports(spark, source_dir)

@@ -6,6 +6,8 @@
   blood-pressure readings after treatment started are below 140/90.
 * Follow-up gaps: diagnosed patients without a blood-pressure reading in the
   year after diagnosis, a care-gap worklist summed per age band and gender.
+* Therapy gaps: a patient's drug prescribed again more than 30 days after the
+  previous prescription ended.
 * Procedure cost per facility: procedures linked through their encounter to
   the organization that performed them.
 
@@ -358,6 +360,57 @@ def hypertension_followup_gaps(
     )
 
 
+# ---------------------------------------------------------------- therapy gaps
+
+# Days without an active prescription after which a repeat counts as a gap.
+THERAPY_GAP_DAYS = 30
+
+
+def medication_therapy_gaps(prescriptions: DataFrame, days: int = THERAPY_GAP_DAYS) -> DataFrame:
+    """Per patient and drug name, every gap of more than ``days`` days between
+    the end of one prescription period and the start of the next.
+
+    Periods are the distinct (start, end) pairs of a patient's drug with a
+    start day, ordered by start then end (open ends last); the next period of
+    an ended one is the one after it in that order.  Numbering uses
+    :func:`number_within_groups`, so a patient with very many prescriptions
+    is spread over several tasks, and the next period is an equi-join on the
+    number.
+    """
+    periods = (
+        prescriptions.where(
+            F.col("patient_key").isNotNull()
+            & F.col("medication_name").isNotNull()
+            & F.col("prescription_start_date").isNotNull()
+        )
+        .select(
+            F.struct("patient_key", "medication_name").alias("_course"),
+            F.col("prescription_start_date").alias("started"),
+            F.col("prescription_end_date").alias("ended"),
+        )
+        .distinct()
+    )
+    numbered = number_within_groups(
+        periods, "_course", [F.col("started").asc(), F.col("ended").asc_nulls_last()]
+    )
+    following = numbered.select(
+        "_course", (F.col("seq") - 1).alias("seq"), F.col("started").alias("next_start")
+    )
+    gap = F.datediff("next_start", "ended")
+    return (
+        numbered.where(F.col("ended").isNotNull())
+        .join(following, ["_course", "seq"])
+        .where(gap > F.lit(int(days)))
+        .select(
+            F.col("_course.patient_key").alias("patient_key"),
+            F.col("_course.medication_name").alias("medication_name"),
+            F.col("ended").alias("previous_end"),
+            "next_start",
+            gap.alias("gap_days"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- procedure cost
 
 

@@ -202,3 +202,28 @@ def test_followup_gap_bounds(spark):
         (60, "F"): (1, 0, 1, D("100.00")),
         (40, "M"): (2, 1, 1, D("50.00")),
     }
+
+
+def test_therapy_gaps(spark):
+    prescriptions = star.prescription_rows(raw(spark, "medications", [
+        # p1, Drug A: ended 2020-01-31; next starts 30 days later (no gap), then 31 days later
+        {"patient": "p1", "description": "Drug A", "start": "2020-01-01T08:00:00Z", "stop": "2020-01-31T08:00:00Z"},
+        {"patient": "p1", "description": "Drug A", "start": "2020-01-01T08:00:00Z", "stop": "2020-01-31T08:00:00Z"},
+        {"patient": "p1", "description": "Drug A", "start": "2020-03-01T08:00:00Z", "stop": "2020-03-10T08:00:00Z"},
+        {"patient": "p1", "description": "Drug A", "start": "2020-04-10T08:00:00Z", "stop": None},
+        {"patient": "p1", "description": "Drug A", "start": "2021-01-01T08:00:00Z", "stop": "2021-01-02T08:00:00Z"},
+        # another drug of the same patient is its own course
+        {"patient": "p1", "description": "Drug B", "start": "2020-06-01T08:00:00Z", "stop": "2020-06-02T08:00:00Z"},
+        {"patient": "p2", "description": "Drug A", "start": "2020-01-01T08:00:00Z", "stop": "2020-01-02T08:00:00Z"},
+        {"patient": "p2", "description": "Drug A", "start": "2020-02-02T08:00:00Z", "stop": "2020-02-03T08:00:00Z"},
+    ], ordered=False))
+    rows = outcomes.medication_therapy_gaps(prescriptions).collect()
+    gaps = {
+        (r.patient_key, r.medication_name, r.previous_end.isoformat(), r.next_start.isoformat(), r.gap_days)
+        for r in rows
+    }
+    assert len(rows) == 2
+    assert gaps == {
+        (key("p1"), "Drug A", "2020-03-10", "2020-04-10", 31),
+        (key("p2"), "Drug A", "2020-01-02", "2020-02-02", 31),
+    }
