@@ -1,48 +1,69 @@
-"""Connected components of a bipartite graph of records and shared identifiers.
-
-Records (patient ids) are linked through identifier values they share.  The
-graph is kept bipartite — record to identifier — so an identifier shared by
-many records contributes one edge per record, never one per pair.  Labels
-are propagated as minima: each identifier takes the smallest label of its
-records, each record the smallest label of its identifiers, until no label
-changes.  Every round is two grouped ``min`` aggregations (map-side partial,
-so a hot identifier is reduced before its shuffle), and the labels are
-checkpointed each round to cut the lineage.
+"""Connected components of a graph of any shape.
+
+Links are rewired until every node points straight at the smallest node of its component.
+A round has two steps.  First every node hands its larger neighbours to the smallest node it
+knows; then every node hands its smaller neighbours, and itself, to the smallest of them.
+Distances shrink by a constant factor each round, so a chain of n nodes needs about log(n)
+rounds.  Both steps are a grouped ``min`` (combined before the shuffle) and a join.
+
+Each round is written to the session's shared folder, which cuts its lineage, and the
+round before is deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.session import new_run_dir
+
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, node: str = "node", via: str = "via", max_rounds: int = 100
-) -> DataFrame:
-    """``(node, component)`` where ``component`` is the smallest node of its component.
+def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
+    """``(node, component)`` for every node of ``links``; ``component`` is its smallest node.
 
-    ``nodes`` has column ``node``; ``edges`` links a node to an identifier in
-    column ``via``.  Nodes without edges are their own component.
+    ``links`` has one row per link between the nodes in columns ``one`` and ``other``.
+    Rows with a NULL end are no links; a node linked to itself only is its own component.
     """
-    edges = edges.select(node, via).distinct().checkpoint(eager=True)
-    labels = nodes.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        via_label = (
-            edges.join(labels, node).groupBy(via).agg(F.min("label").alias("via_label"))
-        )
-        proposed = edges.join(via_label, via).groupBy(node).agg(
-            F.min("via_label").alias("proposed")
-        )
-        updated = (
-            labels.join(proposed, node, "left")
-            .select(node, F.least("label", F.coalesce("proposed", "label")).alias("new_label"),
-                    "label")
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("new_label") != F.col("label")).limit(1).count()
-        labels = updated.select(node, F.col("new_label").alias("label"))
-        if changed == 0:
+    spark = links.sparkSession
+    folder = new_run_dir(spark, "components")
+    ends = links.select(F.col(one).alias("a"), F.col(other).alias("b")).where("a is not null and b is not null")
+    current = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low")).distinct()
+    current, state, rounds = written(current, f"{folder}/0"), None, 0
+    while True:
+        found = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "low"))).first()
+        if found == state:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(node, F.col("label").alias("component"))
+        state, rounds = found, rounds + 1
+        current = written(smaller_to_least(larger_to_least(current)), f"{folder}/{rounds}")
+        delete(spark, f"{folder}/{rounds - 1}")
+    roots = current.select(F.col("low").alias("node"), F.col("low").alias("component"))
+    return current.select("node", F.col("low").alias("component")).unionByName(roots).distinct()
+
+
+def larger_to_least(links: DataFrame) -> DataFrame:
+    """Link the larger neighbours of every node to the smallest of its neighbours and itself."""
+    least = links.groupBy("node").agg(F.min("low").alias("least"))
+    upward = links.where("node > low").select(F.col("low").alias("center"), F.col("node").alias("larger"))
+    moved = upward.join(least, upward.center == least.node, "left").select(
+        F.col("larger").alias("node"), F.coalesce("least", "center").alias("low")
+    )
+    loops = links.where("node = low")
+    return moved.unionByName(loops).distinct()
+
+
+def smaller_to_least(links: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("node").agg(F.min("low").alias("least"))
+    handed = links.join(least, "node").where("low > least").select(F.col("low").alias("node"), F.col("least").alias("low"))
+    return handed.unionByName(least.select("node", F.col("least").alias("low"))).distinct()
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has written."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

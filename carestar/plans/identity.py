@@ -11,32 +11,40 @@ from carestar.operators.components import connected_components
 IDENTITY_COLUMNS = ("ssn", "drivers", "passport")
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def patient_identity_clusters(patients: DataFrame) -> DataFrame:
     """Cluster patient ids that share a social security, licence or passport number.
 
     Identifiers are compared after trimming white space; empty ones link
     nothing.  ``cluster_id`` is the smallest id of the cluster (code-point
     order, which is Spark's string order), ``cluster_size`` its number of ids.
+
+    An identifier links each of its patients to the smallest of them, so one that
+    very many records share gives one link per record, never one per pair.
     """
     ids = patients.where(F.col("id").isNotNull())
-    nodes = ids.select(F.col("id").alias("node"))
-    edges = ids.select(
-        F.col("id").alias("node"),
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("kind"), F.trim(F.col(c)).alias("value"))
-                    for c in IDENTITY_COLUMNS
-                ]
-            )
-        ).alias("_v"),
-    ).where(F.col("_v.value").isNotNull() & (F.col("_v.value") != "")).select(
-        "node", F.to_json("_v").alias("via")
+    values = [
+        F.struct(F.lit(c).alias("kind"), F.btrim(F.col(c), F.lit(WHITE_SPACE)).alias("value"))
+        for c in IDENTITY_COLUMNS
+    ]
+    shared = (
+        ids.select("id", F.explode(F.array(*values)).alias("identifier"))
+        .select("id", "identifier.*")
+        .where("value <> ''")
+    )
+    least = shared.groupBy("kind", "value").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+    links = shared.join(least.where("least < most"), ["kind", "value"]).select("id", "least")
+    components = connected_components(links, "id", "least")
+    clustered = (
+        ids.select("id").distinct()
+        .join(components, F.col("id") == F.col("node"), "left")
+        .select("id", F.coalesce("component", "id").alias("component"))
     )
-    components = connected_components(nodes, edges)
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return components.join(sizes, "component").select(
-        F.col("node").alias("patient_id"),
+    sizes = clustered.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clustered.join(sizes, "component").select(
+        F.col("id").alias("patient_id"),
         F.col("component").alias("cluster_id"),
         F.col("cluster_size").cast("bigint"),
     )

@@ -6,14 +6,17 @@ repeats and one group much larger than the rest.
 
 from __future__ import annotations
 
+import os
 import random
 
 from pyspark.sql import functions as F
 
+from carestar.operators import components
 from carestar.operators.components import connected_components
 from carestar.operators.copies import number_copies, with_row_keys
 from carestar.operators.ordering import first_row_per_key, last_row_per_key
 from carestar.operators.sequencing import late_rows, number_within_groups
+from carestar.plans.identity import patient_identity_clusters
 
 
 def test_row_keys_stable_and_unique(spark):
@@ -76,35 +79,43 @@ def test_late_rows_running_maximum(spark):
             running = t if running is None else max(running, t)
 
 
-def test_connected_components_match_union_find(spark):
+def smallest_reachable(links):
+    """The smallest node of each node's component, by merging sets."""
+    groups = {}
+    for a, b in links:
+        joined = groups.get(a, {a}) | groups.get(b, {b})
+        groups.update(dict.fromkeys(joined, joined))
+    return {node: min(group) for node, group in groups.items()}
+
+
+def test_connected_components_of_random_links(spark):
     random.seed(5)
-    nodes = [f"n{i:03d}" for i in range(60)]
-    edges = [(random.choice(nodes), f"v{random.randint(0, 40)}") for _ in range(50)]
-    edges += [(n, "shared") for n in nodes[:20]]
-    parent = {n: n for n in nodes}
-
-    def find(x):
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    holders = {}
-    for n, v in edges:
-        holders.setdefault(v, []).append(n)
-    for members in holders.values():
-        for m in members[1:]:
-            a, b = find(members[0]), find(m)
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-    expected = {}
-    for n in nodes:
-        root = find(n)
-        expected.setdefault(root, []).append(n)
-    expected_label = {n: min(group) for group in expected.values() for n in group}
-
-    got = connected_components(
-        spark.createDataFrame([(n,) for n in nodes], "node string"),
-        spark.createDataFrame(edges, "node string, via string"),
+    links = [(f"n{random.randint(0, 99):02d}", f"n{random.randint(0, 99):02d}") for _ in range(70)]
+    links += [("n00", f"n{i:02d}") for i in range(80, 99)]
+    frame = spark.createDataFrame([*links, ("n01", None), (None, None)], "one string, other string")
+    rows = connected_components(frame, "one", "other").collect()
+    assert {r.node: r.component for r in rows} == smallest_reachable(links)
+    assert len(rows) == len({r.node for r in rows})
+
+
+def test_a_long_chain_is_one_component_in_few_rounds(spark, monkeypatch):
+    order = list(range(300))
+    random.Random(1).shuffle(order)
+    written, deleted = [], []
+    write, delete = components.written, components.delete
+    monkeypatch.setattr(components, "written", lambda df, path: written.append(path) or write(df, path))
+    monkeypatch.setattr(components, "delete", lambda session, path: deleted.append(path) or delete(session, path))
+    rows = connected_components(
+        spark.createDataFrame(list(zip(order, order[1:])), "one long, other long"), "one", "other"
     ).collect()
-    assert {r.node: r.component for r in got} == expected_label
+    assert {r.node: r.component for r in rows} == dict.fromkeys(range(300), 0)
+    assert len(written) < 15
+    assert deleted == written[:-1] and not any(os.path.exists(p) for p in deleted)
+
+
+def test_identity_clusters_ignore_white_space(spark):
+    # Invented records: two share a number but for a tab, two a licence but for a line break.
+    rows = [("a", "1\t", None, None), ("b", " 1", "L", ""), ("c", None, "L\r\n", ""), ("d", "2", " ", "\t"), (None, "2", None, None)]
+    patients = spark.createDataFrame(rows, "id string, ssn string, drivers string, passport string")
+    got = {tuple(r) for r in patient_identity_clusters(patients).collect()}
+    assert got == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)}
