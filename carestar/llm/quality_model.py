@@ -1,6 +1,7 @@
 """A text quality classifier over learned subword vectors.
 
-Every word and every run of 3 and 4 bytes of a word is a feature, hashed into a fixed number of buckets.
+Every word, every pair of neighbouring words and every run of 3 and 4 bytes of a word is a feature, hashed
+into a fixed number of buckets; so is the end of the text, which weighs more the shorter a text is.
 Each bucket has a learned vector; a document is the mean of its features' vectors, and a softmax over
 that mean gives the probability of each class.  Vectors and output weights are trained together
 by stochastic gradient descent in numpy, on a bounded sample of labelled documents.
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestar.llm.textscan import BYTE_CODES, NOT_SPACE, Chunk, Hasher, chunks, find_words, per_text
+from carestar.llm.textscan import BYTE_CODES, NOT_SPACE, Chunk, Hasher, chunks, find_words, mixed, per_text
 
 BUCKETS = 1 << 18
 GRAMS = (3, 4)
@@ -37,7 +38,15 @@ def features(chunk: Chunk) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Buckets of a chunk's features, sorted by text, with the first feature of each text; one kind at a time."""
     hasher = Hasher(BYTE_CODES[chunk.data])
     words = find_words(chunk.data, chunk.bounds)
-    yield (hasher.spans(words.starts, words.ends) % BUCKETS).astype(np.int64), words.first
+    codes = hasher.spans(words.starts, words.ends)
+    yield (codes % BUCKETS).astype(np.int64), words.first
+    yield np.zeros(len(chunk.bounds) - 1, np.int64), np.arange(len(chunk.bounds))
+    # A pair is hashed by its difference, so a word that is repeated at once is one feature whatever the word.
+    paired = np.ones(max(len(codes) - 1, 0), bool)
+    ends = words.first[1:-1]
+    paired[ends[(ends > 0) & (ends < len(codes))] - 1] = False
+    first = np.concatenate([[0], np.cumsum(paired)])[np.minimum(words.first, len(paired))]
+    yield (mixed(codes[1:] - codes[:-1])[paired] % BUCKETS).astype(np.int64), first
     breaks = np.concatenate([[0], np.cumsum(~NOT_SPACE[chunk.data])])
     for size in GRAMS:
         buckets = hasher.windows(size)
@@ -68,7 +77,7 @@ def counted_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def train(
-    documents: list[tuple[int, np.ndarray, np.ndarray]], size: int = 16, epochs: int = 10, rate: float = 1.0, seed: int = 7
+    documents: list[tuple[int, np.ndarray, np.ndarray]], size: int = 16, epochs: int = 5, rate: float = 0.3, seed: int = 7
 ) -> QualityModel:
     """Fit vectors and a two-class softmax by stochastic gradient descent, one document at a time."""
     random = np.random.default_rng(seed)

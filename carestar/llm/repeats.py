@@ -52,7 +52,7 @@ RUN_BITS, INDEX_BITS = 11, 33
 LONGEST_RUN = 1 << RUN_BITS
 #: From so many different contexts on, the windows of a fragment are grouped one by one.
 CROWDED = 2000
-PACK_BYTES = 4 << 20
+PACK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
