@@ -23,7 +23,7 @@ from carestar.llm.repeats import slices
 from carestar.llm.suffix_dedup import refined
 from carestar.llm.textscan import ALPHANUMERIC, LOWER, chunks, counted_ranges, find_words, per_text, word_codes
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 SAMPLED = 16
 #: Benchmark text searched for at a time.
 BLOCK_BYTES = 16 << 20

@@ -37,7 +37,7 @@ UNSEEN = 0.1
 #: The token that ends each text.
 END = np.uint64(0x456E64)
 SEGMENT = 128
-SEGMENTS_AT_ONCE = 2048
+SEGMENTS_AT_ONCE = 1024
 
 
 class Vocabulary(NamedTuple):
@@ -70,7 +70,7 @@ def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk in chunks(batch.column(0), 8 << 20):
+        for chunk in chunks(batch.column(0), 1 << 20):
             codes, kinds, _ = tokens(chunk.data, chunk.bounds)
             words, first, counts = np.unique(codes, return_index=True, return_counts=True)
             yield pa.record_batch([signed(words), kinds[first].astype(np.int32), counts], names=["word", "class", "n"])

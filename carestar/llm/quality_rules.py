@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.llm.storage import stored
+from carestar.llm.textscan import sliced
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = "\t\n\x0b\x0c\r "
@@ -64,7 +65,7 @@ def text_counts(text: str) -> tuple[int, ...]:
 
 def document_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct lines of each document, with its least line hash."""
-    for batch in batches:
+    for batch in sliced(batches):
         hosts, lines, groups = [], [], []
         for host, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             own = {line_hash(line) for line in (text or "").split("\n")} - {None}
@@ -96,7 +97,7 @@ def common_lines(docs: DataFrame, host: str, text: str, least_documents: int, sh
 
 def judged_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count each text and cut its common lines."""
-    for batch in batches:
+    for batch in sliced(batches):
         counts, texts, common_words = [], [], []
         for text, common in zip(batch.column("text").to_pylist(), batch.column("common").to_pylist(), strict=True):
             counts.append(text_counts(text or ""))

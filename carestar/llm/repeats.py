@@ -52,7 +52,7 @@ RUN_BITS, INDEX_BITS = 11, 33
 LONGEST_RUN = 1 << RUN_BITS
 #: From so many different contexts on, the windows of a fragment are grouped one by one.
 CROWDED = 2000
-PACK_BYTES = 2 << 20
+PACK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -266,8 +266,8 @@ def context_texts(rule: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 start = units.first[text] + index
                 end = start + runs - 1 + rule.width
                 keys = np.where(alone, signed(units.hasher.spans(start, end)), keys)
-                for part in range(0, len(start), 20_000):
-                    cut = slice(part, part + 20_000)
+                for part in range(0, len(start), 2_000):
+                    cut = slice(part, part + 2_000)
                     yield pa.record_batch(
                         [
                             keys[cut],

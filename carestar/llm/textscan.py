@@ -18,7 +18,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+#: Work arrays of a chunk take some hundred times its size, and a task returns little memory before it ends.
+CHUNK_BYTES = 256 << 10
+KEPT_POWERS = 2 << 20
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 SPACES = b"\t\n\x0b\x0c\r "
@@ -69,6 +71,13 @@ def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
         low = high
 
 
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Batches of few rows, for work that makes Python objects of texts."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, rows):
+            yield batch.slice(low, rows)
+
+
 def find_words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray = NOT_SPACE) -> Words:
     """Maximal runs of the bytes marked in ``inside``; no word spans two texts."""
     member = inside[data]
@@ -92,7 +101,7 @@ def powers(base: int, count: int) -> np.ndarray:
         known = np.full(max(count, CHUNK_BYTES + 2), base, np.uint64)
         known[0] = 1
         np.multiply.accumulate(known, out=known)
-        if count <= 4 * CHUNK_BYTES:
+        if count <= KEPT_POWERS:
             _powers[base] = known
     return known[:count]
 
