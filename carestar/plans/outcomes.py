@@ -19,7 +19,7 @@ encounter table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions.parsing import (
@@ -72,8 +72,8 @@ def inpatient_stays(encounters: DataFrame) -> DataFrame:
 
 def stays_with_next_admission(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """Every inpatient stay with the patient's next inpatient stay (its key and
-    admission) and a ``readmitted`` flag (next admission no later than
-    discharge + ``days``).
+    admission) and a ``readmitted`` flag (next admission between the discharge
+    and ``days`` days later; a stay that overlaps the first is no readmission).
 
     Stays are numbered per patient in (admission, encounter key) order by
     :func:`number_within_groups`, which spreads a patient with very many stays
@@ -101,7 +101,9 @@ def stays_with_next_admission(encounters: DataFrame, days: int = READMISSION_DAY
         "discharged",
         "next_encounter_key",
         "next_admitted",
-        F.coalesce(F.col("next_admitted") <= window_end, F.lit(False)).alias("readmitted"),
+        F.coalesce(F.col("next_admitted").between(F.col("discharged"), window_end), F.lit(False)).alias(
+            "readmitted"
+        ),
     )
 
 
@@ -367,47 +369,39 @@ THERAPY_GAP_DAYS = 30
 
 
 def medication_therapy_gaps(prescriptions: DataFrame, days: int = THERAPY_GAP_DAYS) -> DataFrame:
-    """Per patient and drug name, every gap of more than ``days`` days between
-    the end of one prescription period and the start of the next.
-
-    Periods are the distinct (start, end) pairs of a patient's drug with a
-    start day, ordered by start then end (open ends last); the next period of
-    an ended one is the one after it in that order.  Numbering uses
-    :func:`number_within_groups`, so a patient with very many prescriptions
-    is spread over several tasks, and the next period is an equi-join on the
-    number.
+    """Per patient and drug name, every gap of more than ``days`` days without a
+    running prescription before the next one starts.
+
+    ``previous_end`` is the latest end of all prescriptions that started before,
+    so a long one covers the time between shorter ones, and one without an end
+    covers everything after it.  Prescriptions are first reduced to one row per
+    start day, so a course has at most one row per calendar day to put in order.
     """
-    periods = (
+    courses = ["patient_key", "medication_name"]
+    per_day = (
         prescriptions.where(
             F.col("patient_key").isNotNull()
             & F.col("medication_name").isNotNull()
             & F.col("prescription_start_date").isNotNull()
         )
-        .select(
-            F.struct("patient_key", "medication_name").alias("_course"),
-            F.col("prescription_start_date").alias("started"),
-            F.col("prescription_end_date").alias("ended"),
+        .groupBy(*courses, F.col("prescription_start_date").alias("next_start"))
+        .agg(
+            F.max("prescription_end_date").alias("ended"),
+            F.bool_or(F.col("prescription_end_date").isNull()).alias("open"),
         )
-        .distinct()
     )
-    numbered = number_within_groups(
-        periods, "_course", [F.col("started").asc(), F.col("ended").asc_nulls_last()]
+    earlier = (
+        Window.partitionBy(*courses).orderBy("next_start").rowsBetween(Window.unboundedPreceding, -1)
     )
-    following = numbered.select(
-        "_course", (F.col("seq") - 1).alias("seq"), F.col("started").alias("next_start")
+    covered = per_day.select(
+        *courses,
+        F.max("ended").over(earlier).alias("previous_end"),
+        "next_start",
+        F.bool_or("open").over(earlier).alias("_open"),
     )
-    gap = F.datediff("next_start", "ended")
-    return (
-        numbered.where(F.col("ended").isNotNull())
-        .join(following, ["_course", "seq"])
-        .where(gap > F.lit(int(days)))
-        .select(
-            F.col("_course.patient_key").alias("patient_key"),
-            F.col("_course.medication_name").alias("medication_name"),
-            F.col("ended").alias("previous_end"),
-            "next_start",
-            gap.alias("gap_days"),
-        )
+    gap = F.datediff("next_start", "previous_end")
+    return covered.where(~F.col("_open") & (gap > F.lit(int(days)))).select(
+        *courses, "previous_end", "next_start", gap.alias("gap_days")
     )
 
 

@@ -17,7 +17,7 @@ with_next AS (
     SELECT *, lead(admitted) OVER (PARTITION BY patient_key ORDER BY admitted, encounter_key) AS next_admitted FROM stays),
 per_group AS (
     SELECT provider_key, payer_key, count(*) AS index_stays,
-           count(*) FILTER (WHERE next_admitted <= discharged + INTERVAL 30 DAY) AS readmissions_30d
+           count(*) FILTER (WHERE next_admitted BETWEEN discharged AND discharged + INTERVAL 30 DAY) AS readmissions_30d
     FROM with_next GROUP BY provider_key, payer_key),
 prv_rows AS (SELECT *, row_number() OVER () AS rn FROM raw_providers),
 prv_first AS (SELECT * FROM prv_rows WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY rn) = 1),

@@ -227,3 +227,36 @@ def test_therapy_gaps(spark):
         (key("p1"), "Drug A", "2020-03-10", "2020-04-10", 31),
         (key("p2"), "Drug A", "2020-01-02", "2020-02-02", 31),
     }
+
+
+def test_therapy_gaps_are_covered_by_long_and_open_prescriptions(spark):
+    def drug(name, start, stop):
+        return {"patient": "p", "description": name, "start": f"{start}T08:00:00Z", "stop": stop and f"{stop}T08:00:00Z"}
+
+    prescriptions = star.prescription_rows(raw(spark, "medications", [
+        # The first runs until June, so nothing is missing before May; after June it is.
+        drug("Long", "2020-01-01", "2020-06-30"),
+        drug("Long", "2020-02-01", "2020-02-05"),
+        drug("Long", "2020-05-01", "2020-05-05"),
+        drug("Long", "2020-09-01", "2020-09-05"),
+        drug("Open", "2020-01-01", None),
+        drug("Open", "2020-02-01", "2020-02-05"),
+        drug("Open", "2020-09-01", "2020-09-05"),
+    ], ordered=False))
+    rows = outcomes.medication_therapy_gaps(prescriptions).collect()
+    assert [(r.medication_name, r.previous_end.isoformat(), r.next_start.isoformat(), r.gap_days) for r in rows] == [
+        ("Long", "2020-06-30", "2020-09-01", 63)
+    ]
+
+
+def test_an_overlapping_stay_is_no_readmission(spark):
+    def stay(name, start, stop):
+        return {"id": name, "patient": "p", "encounterclass": "inpatient", "start": f"{start}T08:00:00Z", "stop": f"{stop}T08:00:00Z"}
+
+    encounters = star.fact_encounters(raw(spark, "encounters", [
+        stay("a", "2020-01-01", "2020-01-10"),
+        stay("b", "2020-01-05", "2020-01-12"),
+        stay("c", "2020-01-20", "2020-01-21"),
+    ]))
+    stays = {r.encounter_key: r.readmitted for r in outcomes.stays_with_next_admission(encounters).collect()}
+    assert stays == {key("a"): False, key("b"): True, key("c"): False}
