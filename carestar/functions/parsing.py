@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 # Text layouts accepted by the parsers.
 DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}"
-BARE_DATE = r"^\d{4}-\d{2}-\d{2}$"
-WALL_CLOCK = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z?$"
-PLAIN_NUMERAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+BARE_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+WALL_CLOCK = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z?\z"
+PLAIN_NUMERAL = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 
 MONEY = "decimal(12,2)"
 WIDE_MONEY = "decimal(22,2)"
@@ -98,7 +98,8 @@ def duration_micros(start: Column | str, end: Column | str) -> Column:
     On wall-clock (``timestamp_ntz``) values this is the wall-clock difference
     whatever the session time zone: no daylight-saving hour is added or lost.
     """
-    return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+    seconds = (_c(end) - _c(start)).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def rounded_quotient(num: str, den: str, scale: int = 2, precision: int = 22) -> Column:

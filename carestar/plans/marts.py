@@ -256,7 +256,7 @@ def encounter_measures(encounters: DataFrame, *keys: str) -> DataFrame:
         F.count("encounter_key").alias("total_encounters"),
         F.count_distinct("patient_key").alias("unique_patients_treated"),
         F.sum(micros.cast("decimal(38,0)")).alias("_micros"),
-        (F.count(micros) * F.lit(60_000_000)).alias("_micros_per_minute"),
+        (F.count(micros).cast("decimal(20,0)") * F.lit(60_000_000)).alias("_micros_per_minute"),
         F.sum("total_claim_cost").alias("_revenue"),
     )
     return grouped.select(

@@ -65,7 +65,7 @@ def with_row_position(
     offsets = per_file.select(
         ORDER_FILE, F.coalesce(F.sum("_file_rows").over(before), F.lit(0)).alias("_offset")
     )
-    return df.join(F.broadcast(offsets), ORDER_FILE).withColumn(
+    return df.join(offsets, ORDER_FILE).withColumn(
         name, (F.col("_offset") + F.col(ORDER_INDEX)).cast("bigint")
     ).drop("_offset")
 

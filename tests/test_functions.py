@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from carestar.functions import parsing
 from carestar.functions.parsing import (
     completed_years,
     duration_micros,
@@ -98,3 +99,24 @@ def test_durations_ignore_the_session_time_zone(spark):
             assert got == [7_200_000_000, 7_200_000_000], zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_durations_do_not_depend_on_the_session_time_zone(spark):
+    # The hour from 02:00 does not exist on this day in New York, nor on 29 March in Berlin.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    rows = [("2020-03-08T02:30:00Z", "2020-03-08T03:30:00Z"), ("2020-03-29T01:30:00Z", "2020-03-29T03:30:00Z")]
+    try:
+        for name in ("UTC", "America/New_York", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            times = spark.createDataFrame(rows, "a string, b string")
+            micros = parsing.duration_micros(parsing.parse_timestamp("a"), parsing.parse_timestamp("b"))
+            assert [r[0] for r in times.select(micros).collect()] == [3_600_000_000, 7_200_000_000]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_trailing_line_break_is_no_valid_value(spark):
+    row = spark.createDataFrame([("12.5\n", "2020-01-01T00:00:00Z\n", "2020-01-01\n")], "n string, t string, d string").select(
+        parsing.parse_amount("n"), parsing.parse_timestamp("t"), parsing.parse_event_time("d")
+    )
+    assert tuple(row.first()) == (None, None, None)
