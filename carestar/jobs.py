@@ -139,12 +139,19 @@ def fact_lab_results(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- marts
 
 
+def published(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
+    """Publish a mart as the session's view ``vw_<name>`` and return it."""
+    mart.createOrReplaceTempView(view_name(name))
+    return spark.table(view_name(name))
+
+
 def hypertension_cohort_progression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hypertension pathway per diagnosed patient."""
     x = Exports(spark, source_dir)
-    return marts.hypertension_cohort_progression(
+    mart = marts.hypertension_cohort_progression(
         x.dim_patients(*MART_PATIENT_COLUMNS), x.diagnoses(), x.labs(), x.prescriptions()
     )
+    return published(spark, "hypertension_cohort_progression", mart)
 
 
 def hypertension_cohort_same_day(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,24 +166,27 @@ def hypertension_cohort_same_day(spark: SparkSession, source_dir: str) -> DataFr
 def medication_allergy_safety_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prescriptions paired with the patient's recorded allergies, with a risk label."""
     x = Exports(spark, source_dir)
-    return marts.medication_allergy_safety_alerts(
+    mart = marts.medication_allergy_safety_alerts(
         x.dim_patients(*MART_PATIENT_COLUMNS), x.prescriptions(), x.allergies()
     )
+    return published(spark, "medication_allergy_safety_alerts", mart)
 
 
 def provider_utilization_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Provider workload per encounter class, idle providers included."""
     x = Exports(spark, source_dir)
-    return marts.provider_utilization_performance(
+    mart = marts.provider_utilization_performance(
         x.dim_providers("provider_key", "provider_name", "specialty"),
         x.fact_encounters(*ENCOUNTER_MEASURE_COLUMNS),
     )
+    return published(spark, "provider_utilization_performance", mart)
 
 
 def payer_claim_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims and coverage per payer, idle payers included."""
     x = Exports(spark, source_dir)
-    return marts.payer_claim_leakage(x.dim_payers(), x.fact_encounters(*PAYER_MART_COLUMNS))
+    mart = marts.payer_claim_leakage(x.dim_payers(), x.fact_encounters(*PAYER_MART_COLUMNS))
+    return published(spark, "payer_claim_leakage", mart)
 
 
 def first_hypertension_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -455,14 +465,9 @@ def orphan_reference_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Source rows with a missing natural id or a value that does not parse."""
-    tables = (
-        "patients", "providers", "payers", "organizations", "encounters", "conditions",
-        "medications", "allergies", "observations",
-    )
-    return quality.quarantine_invalid_rows(
-        {t: read_export(spark, source_dir, t, ordered=True) for t in tables}
-    )
+    """Source rows with a missing natural id or a value that does not parse, from
+    the quarantine table they are written to."""
+    return new_warehouse(spark, "quarantine").store_quarantine(ordered_exports(spark, source_dir))
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -521,29 +526,8 @@ def load_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse's quarantine table; stored keys are checked unique and non-null.
     """
     wh = new_warehouse(spark, "load")
-    exports = ordered_exports(spark, source_dir)
-    wh.create()
-    # The quarantine reads only the exports, so it is written while the star loads.
-    with ThreadPoolExecutor(max_workers=1, thread_name_prefix="quarantine") as pool:
-        quarantined = pool.submit(store_quarantine, wh, spark, source_dir)
-        wh.load_star(exports)
-        quarantined.result()
-    # One row per star table; its row count is also the job's result.
-    check = quality.primary_key_check({t: wh.table(t) for t in STAR_TABLES}).collect()
-    bad = [r.table_name for r in check if r.null_keys or r.repeated_keys]
-    if bad:
-        raise ValueError(f"star load stored NULL or repeated keys in {', '.join(bad)}")
-    return spark.createDataFrame(
-        [(r.table_name, r.rows) for r in check], "table_name string, rows_stored bigint"
-    )
-
-
-def store_quarantine(wh: Warehouse, spark: SparkSession, source_dir: str) -> None:
-    """Write the rows the star load could not use to the warehouse's quarantine table."""
-    wh.create()
-    quarantine_invalid_rows(spark, source_dir).write.mode("overwrite").format(
-        "parquet"
-    ).saveAsTable(wh.table_name("quarantine"))
+    wh.load_star(ordered_exports(spark, source_dir))
+    return wh.stored_counts()
 
 
 def reload_star_no_change(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.plans import marts, star
+from carestar.plans import marts, quality, star
 from carestar.plans.star import BUILDERS
 from carestar.schemas import (
     DIMENSIONS,
@@ -143,20 +143,14 @@ class Warehouse:
 
     # ------------------------------------------------------------ writes
 
-    def table_files(self, table: str) -> set[str]:
-        """Data files of a stored table, as Spark lists them."""
-        self.spark.catalog.refreshTable(self.table_name(table))
-        return set(self.table(table).inputFiles())
-
     def insert_if_absent(self, table: str, batch: DataFrame) -> DataFrame:
         """Append the rows of ``batch`` whose key is not stored; never update.
 
-        ``batch`` must hold unique keys.  The anti-join against the stored keys
-        and the append are one write job; a NULL key fails that job, so it
-        commits nothing and :class:`NullKeyError` is raised.  Returns the
-        appended rows, read back from exactly the files the append committed
-        (one writer per table is assumed), so what callers count or fold into a
-        mart is what was stored, even if a task was recomputed.
+        ``batch`` must hold unique keys.  A NULL key fails the load, so it
+        commits nothing and :class:`NullKeyError` is raised.  New rows are
+        written to a load folder of their own first and appended from there, so
+        the rows returned are what was stored, even if a task is recomputed.
+        A bucketed table gets one file per bucket.
         """
         key = primary_key(table)
         cols = STAR_SCHEMAS[table].fieldNames()
@@ -164,18 +158,18 @@ class Warehouse:
             F.col(key).isNull(), F.raise_error(F.lit(f"{NULL_KEY_MARK} {table}.{key}"))
         ).otherwise(F.col(key))
         batch = batch.select(*[guarded.alias(c) if c == key else F.col(c) for c in cols])
-        stored = self.table(table).select(key)
-        before = self.table_files(table)
+        load = f"{self.root}/loads/{table}-{uuid.uuid4().hex[:12]}"
         try:
-            batch.join(stored, key, "left_anti").write.insertInto(self.table_name(table))
+            batch.join(self.table(table).select(key), key, "left_anti").select(*cols).write.parquet(load)
         except Exception as exc:
             if NULL_KEY_MARK in str(exc):
                 raise NullKeyError(f"{table}: batch has rows without {key}") from exc
             raise
-        written = sorted(self.table_files(table) - before)
-        if not written:
-            return self.spark.createDataFrame([], STAR_SCHEMAS[table])
-        return self.spark.read.schema(STAR_SCHEMAS[table]).parquet(*written)
+        added = self.spark.read.schema(STAR_SCHEMAS[table]).parquet(load)
+        buckets = self.bucket_count(table)
+        rows = added.repartition(buckets, key) if buckets else added
+        rows.write.insertInto(self.table_name(table))
+        return added
 
     def upsert(self, table: str, batch: DataFrame) -> None:
         """Replace stored rows by the batch's rows of the same key, insert the rest.
@@ -221,7 +215,9 @@ class Warehouse:
 
         The tables are independent, so up to ``concurrent_tables`` of them are
         loaded at once as concurrent Spark jobs (a small dimension then does
-        not hold the cluster idle while a large fact waits).  Returns the
+        not hold the cluster idle while a large fact waits).  Meanwhile the
+        source rows that cannot be used as they are go to the quarantine table.
+        Afterwards the keys of the loaded tables are checked.  Returns the
         number of rows appended per table; the first failure is raised.
         """
         self.create()
@@ -230,11 +226,25 @@ class Warehouse:
         def load(table: str) -> int:
             return self.insert_if_absent(table, self.build(table, exports)).count()
 
-        workers = max(1, min(concurrent_tables, len(tables)))
+        workers = max(1, min(concurrent_tables, len(tables))) + 1
         with ThreadPoolExecutor(max_workers=workers, thread_name_prefix="star-load") as pool:
+            quarantined = pool.submit(self.store_quarantine, exports)
             counts = list(pool.map(load, tables))
+            quarantined.result()
+        check = quality.primary_key_check({t: self.table(t) for t in tables}).collect()
+        bad = [r.table_name for r in check if r.null_keys or r.repeated_keys]
+        if bad:
+            raise ValueError(f"star load stored NULL or repeated keys in {', '.join(bad)}")
         return dict(zip(tables, counts))
 
+    def store_quarantine(self, exports: Mapping[str, DataFrame]) -> DataFrame:
+        """Write the source rows the star cannot use as they are to the ``quarantine`` table."""
+        self.create()
+        sources = {name: exports[name] for name in STAR_SOURCE.values()}
+        target = self.table_name("quarantine")
+        quality.quarantine_invalid_rows(sources).write.mode("overwrite").format("parquet").saveAsTable(target)
+        return self.spark.table(target)
+
     def stored_counts(self) -> DataFrame:
         """``table_name, rows_stored`` for the nine star tables (one lazy job)."""
         counts = [

@@ -17,6 +17,11 @@ def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up only when none is configured."""
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local"):
+        raise ValueError(
+            "set spark.checkpoint.dir to a folder that all executors share; "
+            "a temporary folder of the driver would not reach them"
+        )
     if not root:
         root = tempfile.mkdtemp(prefix="carestar-")
         sc.setCheckpointDir(root)
