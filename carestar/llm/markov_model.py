@@ -77,8 +77,18 @@ def token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def vocabulary_of(counts: DataFrame) -> Vocabulary:
-    """The frequent words, and the size of each class over all other words of the corpus."""
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    """The frequent words, and the size of each class over all other words of the corpus.
+
+    Words are frequent from the lowest sixteenth of a power of two on at which they all fit, so no task sorts the vocabulary.
+    """
+    magnitude = F.floor(F.log2("n") * 16)
+    least, fitting = None, 0
+    for found, words in counts.groupBy(magnitude.alias("magnitude")).count().orderBy(F.desc("magnitude")).collect():
+        fitting += words
+        if fitting > FREQUENT_WORDS:
+            break
+        least = found
+    top = counts.where(F.lit(False) if least is None else magnitude >= least).toArrow()
     words, kinds, n = (top.column(c).to_numpy() for c in ("word", "class", "n"))
     words = words.view(np.uint64)
     order = np.lexsort((words, -n))
