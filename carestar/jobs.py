@@ -14,14 +14,15 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.operators.copies import with_row_keys
 from carestar.operators.ordering import first_row_per_key
 from carestar.operators.sequencing import number_within_groups
-from carestar.plans import approx, identity, marts, outcomes, quality, reports, star
+from carestar.plans import approx, care, identity, marts, outcomes, quality, reports, star
 from carestar.plans.marts import (
     ENCOUNTER_MEASURE_COLUMNS,
     MART_PATIENT_COLUMNS,
@@ -478,6 +479,46 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- care analytics
+
+
+def provider_continuity_of_care(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of their patients' visits that each general-practice provider had."""
+    x = Exports(spark, source_dir)
+    return care.provider_continuity_of_care(
+        x.dim_providers("provider_key", "provider_name", "specialty"),
+        x.fact_encounters("encounter_key", "patient_key", "provider_key"),
+    )
+
+
+def diagnosis_to_procedure_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from first diagnosis to first procedure for it, per condition code."""
+    x = Exports(spark, source_dir)
+    return care.diagnosis_to_procedure_lag(x.diagnoses(), x.raw("procedure_claims"))
+
+
+def payer_procedure_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Procedure claims and coverage per payer, idle payers included."""
+    x = Exports(spark, source_dir)
+    return care.payer_procedure_leakage(x.dim_payers(), x.raw("procedure_claims"))
+
+
+def facility_daily_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patients staying overnight per facility and date."""
+    x = Exports(spark, source_dir)
+    return care.facility_daily_census(
+        x.dim_organizations("organization_key", "organization_name"),
+        x.fact_encounters(
+            "encounter_key", "patient_key", "organization_key", "encounter_start_timestamp", "encounter_end_timestamp"
+        ),
+    )
+
+
+def comorbidity_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conditions found in the same patients, against chance."""
+    return care.comorbidity_pairs(Exports(spark, source_dir).diagnoses())
+
+
 # ---------------------------------------------------------------- approximate dashboards
 
 
@@ -530,6 +571,36 @@ def load_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.stored_counts()
 
 
+def strict_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load an empty warehouse strictly: a table with any unusable source value stays empty."""
+    return new_warehouse(spark, "strict").load_star_strictly(ordered_exports(spark, source_dir))
+
+
+def append_event_exports(wh: Warehouse, first: dict[str, DataFrame], second: dict[str, DataFrame]) -> DataFrame:
+    """Store the event facts from one export, append another, and deliver that one again.
+
+    Returns the stored rows of each fact after every delivery, and ``repeats_kept``: rows of the second
+    export that equal one of the first and are stored all the same.
+    """
+    wh.create()
+    found = []
+    for table in EVENT_FACTS:
+        source = STAR_SOURCE[table]
+        counts = []
+        for export_id, exports in (("first", first), ("second", second), ("second", second)):
+            wh.append_events(table, exports[source], export_id)
+            counts.append(wh.rows(table))
+        columns = EXPORT_COLUMNS[source]
+        earlier, later = first[source].distinct().alias("a"), second[source].groupBy(*columns).count().alias("b")
+        equal = reduce(Column.__and__, [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in columns])
+        repeats = later.join(earlier, equal, "left_semi").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+        found.append((table, *counts, repeats))
+    return wh.spark.createDataFrame(
+        found,
+        "fact_table string, rows_after_first long, rows_after_second long, rows_after_redelivery long, repeats_kept long",
+    )
+
+
 def reload_star_no_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the star twice from the same exports and compare the stored tables."""
     wh = new_warehouse(spark, "reload")

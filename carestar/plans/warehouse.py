@@ -237,6 +237,35 @@ class Warehouse:
             raise ValueError(f"star load stored NULL or repeated keys in {', '.join(bad)}")
         return dict(zip(tables, counts))
 
+    def load_star_strictly(self, exports: Mapping[str, DataFrame]) -> DataFrame:
+        """Load only the star tables whose whole source is usable; refuse the others.
+
+        A refused table gets no row at all.  Returns ``table_name, problems, loaded,
+        rows_stored`` per table, where problems are the source's rows in the quarantine table.
+        """
+        found = self.store_quarantine(exports).groupBy("table_name").count().collect()
+        problems = {row.table_name: row["count"] for row in found}
+        passed = [t for t in STAR_TABLES if not problems.get(STAR_SOURCE[t])]
+        if passed:
+            self.load_star(exports, passed)
+        count = F.create_map(*[F.lit(x) for t in STAR_TABLES for x in (t, problems.get(STAR_SOURCE[t], 0))])
+        return self.stored_counts().select(
+            "table_name",
+            count[F.col("table_name")].cast("bigint").alias("problems"),
+            F.col("table_name").isin(passed).alias("loaded"),
+            "rows_stored",
+        )
+
+    def append_events(self, table: str, export: DataFrame, export_id: str) -> DataFrame:
+        """Append one delivery of events to a stored event fact; return the rows added.
+
+        The row keys include ``export_id``: a row that equals one of another export
+        is an event of its own, while a delivery that arrives again adds nothing.
+        """
+        key = primary_key(table)
+        own = F.md5(F.concat_ws("/", F.lit(export_id), F.col(key)))
+        return self.insert_if_absent(table, BUILDERS[table](export).withColumn(key, own))
+
     def store_quarantine(self, exports: Mapping[str, DataFrame]) -> DataFrame:
         """Write the source rows the star cannot use as they are to the ``quarantine`` table."""
         self.create()

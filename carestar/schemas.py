@@ -53,13 +53,22 @@ EXPORT_COLUMNS: dict[str, tuple[str, ...]] = {
 
 EXPORTS: tuple[str, ...] = tuple(EXPORT_COLUMNS)
 
+# Further raw tables that reports read but the warehouse does not stage.
+REPORT_COLUMNS: dict[str, tuple[str, ...]] = {
+    "procedure_claims": (
+        "id", "date", "patient", "encounter", "payer", "code", "description", "billed_amount",
+        "payer_paid", "reasoncode", "reasondescription",
+    ),
+}
+
 # Exports whose rows carry a natural id in column ``id``.
 ID_EXPORTS: tuple[str, ...] = ("patients", "providers", "payers", "organizations", "encounters")
 
 
 def export_schema(table: str) -> T.StructType:
     """All-text landing schema of one export."""
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in EXPORT_COLUMNS[table]])
+    columns = (EXPORT_COLUMNS | REPORT_COLUMNS)[table]
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
 def staging_name(table: str) -> str:
