@@ -11,7 +11,7 @@ functions add the stable per-row key used when the star is stored.
 
 ``conform_keys=True`` hashes the encounter and payer links of event facts so
 they join to the encounter and payer dimensions; by default they keep the raw
-id, as the original warehouse stores them.
+id, as the exports give it.
 """
 
 from __future__ import annotations
