@@ -19,10 +19,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.operators.components import delete, written
 from carestar.operators.copies import with_row_keys
 from carestar.operators.ordering import first_row_per_key
 from carestar.operators.sequencing import number_within_groups
-from carestar.plans import approx, care, identity, marts, outcomes, quality, reports, star
+from carestar.plans import approx, care, identity, marts, outcomes, quality, reports, research, screening, star
 from carestar.plans.marts import (
     ENCOUNTER_MEASURE_COLUMNS,
     MART_PATIENT_COLUMNS,
@@ -361,6 +362,12 @@ def patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame
     return identity.patient_identity_clusters(read_export(spark, source_dir, "patients"))
 
 
+def consolidate_patient_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a star in which everybody registered under several ids is one patient; rows per person."""
+    tables = ("patients", "encounters", "conditions", "medications", "allergies", "observations")
+    return identity.consolidate_patients(new_warehouse(spark, "persons"), ordered_exports(spark, source_dir, tables))
+
+
 # ---------------------------------------------------------------- care outcomes and facility costs
 
 
@@ -519,6 +526,26 @@ def comorbidity_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return care.comorbidity_pairs(Exports(spark, source_dir).diagnoses())
 
 
+def undiagnosed_hypertension_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Likelihood of hypertension for every patient with a blood pressure, to find the undiagnosed."""
+    x = Exports(spark, source_dir)
+    profiles = screening.pressure_profiles(x.dim_patients("patient_key"), x.diagnoses(), x.labs())
+    # Fitting and scoring both read the profiles; stored, they cost one pass over the readings.
+    return screening.hypertension_scores(written(profiles, new_run_dir(spark, "pressure-profiles")))
+
+
+def deidentified_research_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patients with their diagnoses for research, each hidden among at least five alike."""
+    x = Exports(spark, source_dir)
+    patients = x.dim_patients("patient_key", "gender", "current_or_death_age", "state")
+    # The first copy fixes the random ids; only the second, in their order, stays.
+    by_key = new_run_dir(spark, "research-draft")
+    draft = written(research.deidentified_patients(patients, x.diagnoses()), by_key)
+    extract = written(draft.orderBy("research_id"), new_run_dir(spark, "research-extract"))
+    delete(spark, by_key)
+    return extract
+
+
 # ---------------------------------------------------------------- approximate dashboards
 
 

@@ -1,11 +1,16 @@
-"""Patient records that belong to one person."""
+"""Patient records that belong to one person, and the star with each person's history on one of them."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestar.functions.parsing import md5_key
 from carestar.operators.components import connected_components
+from carestar.plans.warehouse import Warehouse
 
 # Identifier columns that mark the same person across patient ids.
 IDENTITY_COLUMNS = ("ssn", "drivers", "passport")
@@ -48,3 +53,55 @@ def patient_identity_clusters(patients: DataFrame) -> DataFrame:
         F.col("component").alias("cluster_id"),
         F.col("cluster_size").cast("bigint"),
     )
+
+
+CROSSWALK = "patient_crosswalk"
+
+# Facts whose rows follow their patient, with the name of their count per person.
+PATIENT_FACTS = {
+    "fact_encounters": "encounters",
+    "fact_diagnoses": "diagnoses",
+    "fact_prescriptions": "prescriptions",
+    "fact_allergies": "allergies",
+    "fact_lab_results": "lab_results",
+}
+
+
+def with_surviving_patient(fact: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """``fact`` with the rows of merged patients moved to the surviving one; all else stays as it is.
+
+    Only merged keys are joined, so the facts of patients with one id (or none, or an unknown one) just pass.
+    """
+    merged = crosswalk.where("patient_key <> surviving_key")
+    moved = fact.join(merged, "patient_key", "left")
+    return moved.withColumn("patient_key", F.coalesce("surviving_key", "patient_key")).select(*fact.columns)
+
+
+def consolidate_patients(wh: Warehouse, exports: Mapping[str, DataFrame]) -> DataFrame:
+    """Store the patients and their facts with one patient per person, and count each person's rows.
+
+    ``wh`` gets the table ``patient_crosswalk`` (each ``patient_key`` with its ``surviving_key``), the surviving
+    patients' unchanged rows and the five facts, whose row keys stay the same.  The person keeps the smallest id.
+    Returns ``patient_key, merged_ids`` and one count per fact, zero without rows.
+    """
+    wh.create()
+    clusters = patient_identity_clusters(exports["patients"])
+    keys = clusters.select(md5_key("patient_id").alias("patient_key"), md5_key("cluster_id").alias("surviving_key"))
+    keys.write.format("parquet").mode("overwrite").saveAsTable(wh.table_name(CROSSWALK))
+    crosswalk = wh.table(CROSSWALK)
+
+    survivors = crosswalk.where("patient_key = surviving_key")
+    wh.insert_if_absent("dim_patients", wh.build("dim_patients", exports).join(survivors, "patient_key", "left_semi"))
+    for table in PATIENT_FACTS:
+        wh.insert_if_absent(table, with_surviving_patient(wh.build(table, exports), crosswalk))
+
+    # Counted per table first, so a person with very many rows is a few rows by the time anything is joined.
+    found = [
+        wh.table(table).groupBy("patient_key").agg(F.count(F.lit(1)).alias(name)) for table, name in PATIENT_FACTS.items()
+    ]
+    ids = crosswalk.groupBy(F.col("surviving_key").alias("patient_key")).agg(F.count(F.lit(1)).alias("merged_ids"))
+    people = wh.table("dim_patients").select("patient_key")
+    counted = reduce(lambda left, right: left.join(right, "patient_key", "left"), [ids, *found], people)
+    return counted.select(
+        "patient_key", "merged_ids", *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in PATIENT_FACTS.values()]
+    )
