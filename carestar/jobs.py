@@ -796,6 +796,6 @@ def stream_prescription_allergy_alerts(spark: SparkSession, source_dir: str) ->
     """Stream prescriptions against the stored allergy fact; distinct alert rows."""
     sink, ckpt = _stream_run(spark, "stream-rx-alerts")
     src = export_path(source_dir, "medications")
-    allergies = Exports(spark, source_dir).allergies()
+    allergies = written(fact_allergies(spark, source_dir), new_run_dir(spark, "fact-allergies"))
     _run_twice(lambda: ingest.prescription_allergy_alerts(spark, src, allergies, sink, ckpt))
     return ingest.distinct_alerts(spark, sink)

@@ -128,12 +128,17 @@ def hypertension_cohort_progression(
 ) -> DataFrame:
     """Days from the first high reading to diagnosis to the first prescription.
 
-    One row per diagnosed patient present in the patient dimension.  A reading
+    One row per diagnosed patient present in the patient dimension; one whose
+    onset dates are all missing has no diagnosis date and no milestones.  A reading
     taken later on the diagnosis day does not count unless ``same_day``.  A
     missing reading or prescription leaves its date and gap NULL; ``age`` is
     the age stored in the dimension.
     """
-    anchors = first_hypertension_diagnosis(diagnoses)
+    anchors = (
+        code_set_filter(diagnoses, "condition_code", HYPERTENSION_CODES)
+        .groupBy("patient_key")
+        .agg(F.min("diagnosis_onset_date").alias("diagnosis_date"))
+    )
     elevated = first_elevated_reading_before_diagnosis(anchors, labs, same_day)
     rx = first_prescription_after_diagnosis(anchors, prescriptions)
     people = patients.select(

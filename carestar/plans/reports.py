@@ -343,13 +343,17 @@ def prescription_cost_by_payer(prescriptions: DataFrame, payers: DataFrame) -> D
     """Prescriptions and drug cost per payer, matched on the raw payer id.
 
     Prescriptions with no payer, or a payer id not in the dimension, form one
-    extra row with NULL payer id and name.  The payer dimension is small and
-    is the build side of the join; prescriptions are aggregated after it.
+    extra row with NULL payer id and name.  Prescriptions are reduced to one row per
+    payer and patient before the join, so a payer with very many of them does not
+    crowd one task.
     """
     ids = payers.select(F.col("payer_id").alias("_pid"))
-    matched = prescriptions.join(ids, prescriptions["payer_key"] == ids["_pid"], "left")
+    per_patient = prescriptions.groupBy("payer_key", "patient_key").agg(
+        F.count(F.lit(1)).alias("prescriptions"), F.sum("total_cost").alias("total_cost")
+    )
+    matched = per_patient.join(ids, per_patient["payer_key"] == ids["_pid"], "left")
     measures = matched.groupBy("_pid").agg(
-        F.count(F.lit(1)).alias("prescriptions"),
+        F.sum("prescriptions").alias("prescriptions"),
         F.sum("total_cost").alias("total_cost"),
         F.count_distinct("patient_key").alias("patients"),
     )
@@ -372,7 +376,8 @@ def conform_event_fact_keys(
 
     ``events`` maps a fact name to its raw export; ``encounters`` is the
     encounter fact.  The existence test is a left join against the distinct
-    encounter keys (unique, so rows never multiply).
+    encounter keys (unique, so rows never multiply).  Events without an encounter
+    join on a text that is no key, so that they spread over all tasks.
     """
     date_col = {
         "fact_diagnoses": "start",
@@ -402,7 +407,9 @@ def conform_event_fact_keys(
     for p in parts[1:]:
         rows = rows.unionByName(p)
     known = encounters.select(F.col("encounter_key").alias("_found_key")).distinct()
-    return rows.join(known, rows["encounter_key"] == known["_found_key"], "left").select(
+    no_key = F.concat(F.lit("none-"), F.xxhash64("patient_key", "payer_key", "event_date"))
+    link = F.coalesce(rows["encounter_key"], no_key)
+    return rows.join(known, link == known["_found_key"], "left").select(
         "fact_table",
         "patient_key",
         "encounter_key",

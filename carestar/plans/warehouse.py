@@ -336,6 +336,10 @@ def refresh_payer_mart(wh: Warehouse, new_encounters: DataFrame) -> None:
     sums are added (NULL-aware), and the mart is republished from the result.
     Because loads never update stored encounters, this equals a full
     recomputation over the merged fact.
+
+    A run that stopped between its insert and its refresh leaves encounters that no
+    later batch holds.  The claim counts then disagree with the fact, and the
+    measures are computed from the whole fact instead.
     """
     delta = marts.payer_measures(new_encounters)
     stored = wh.table(PAYER_MEASURES)
@@ -357,6 +361,10 @@ def refresh_payer_mart(wh: Warehouse, new_encounters: DataFrame) -> None:
             for c in sums
         ],
     )
+    claims = F.coalesce(F.sum("total_claims"), F.lit(0))
+    folded = stored.agg(claims).first()[0] + delta.agg(claims).first()[0]
+    if folded != wh.table("fact_encounters").where("payer_key is not null").count():
+        merged = marts.payer_measures(wh.table("fact_encounters"))
     location = f"{wh.root}/{wh.star_db}.db/{PAYER_MEASURES}__{uuid.uuid4().hex[:12]}"
     merged.write.parquet(location)
     wh.spark.sql(f"ALTER TABLE {wh.table_name(PAYER_MEASURES)} SET LOCATION '{location}'")

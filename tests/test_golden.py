@@ -186,3 +186,36 @@ def test_payer_leakage(spark, case):
     assert (y2.total_claims, y2.gross_billed_amount, y2.insurance_coverage_pct) == (1, D("0.00"), None)
     assert y2.avg_patient_out_of_pocket_per_visit == D("0.00")
     assert y3.total_claims == 0 and y3.gross_billed_amount is None and y3.insurance_coverage_pct is None
+
+
+def test_cohort_keeps_patients_without_an_onset_date(spark):
+    patients = star.dim_patients(raw(spark, "patients", [{"id": "p"}, {"id": "q"}]), "2025-02-28")
+    diagnoses = star.diagnosis_rows(raw(spark, "conditions", [{"patient": "p", "code": "59621000", "start": "soon"}]))
+    labs = star.lab_rows(raw(spark, "observations", [
+        {"patient": "p", "code": "8480-6", "value": "150", "date": "2020-01-01T00:00:00Z"}
+    ]))
+    drugs = star.prescription_rows(raw(spark, "medications", [{"patient": "p", "start": "2020-01-01"}]))
+    rows = marts.hypertension_cohort_progression(patients, diagnoses, labs, drugs).collect()
+    assert [(r.patient_key, r.elevated_bp_date, r.diagnosis_date, r.rx_date) for r in rows] == [
+        (key(spark, "p"), None, None, None)
+    ]
+
+
+def test_drug_cost_counts_patients_of_unknown_payers_once(spark):
+    payers = star.dim_payers(raw(spark, "payers", [{"id": "x", "name": "X"}, {"id": "idle", "name": "Idle"}]))
+    drugs = star.prescription_rows(raw(spark, "medications", [
+        {"patient": p, "payer": payer, "totalcost": "1.50"}
+        for p, payer in [("a", "x"), ("a", "x"), ("b", "x"), ("a", None), ("a", "gone"), (None, "gone")]
+    ]))
+    assert {tuple(r) for r in reports.prescription_cost_by_payer(drugs, payers).collect()} == {
+        ("x", "X", 3, Decimal("4.50"), 2), ("idle", "Idle", 0, None, 0), (None, None, 3, Decimal("4.50"), 1),
+    }
+
+
+def test_events_without_an_encounter_are_kept(spark):
+    events = {"fact_diagnoses": raw(spark, "conditions", [{"patient": "p", "encounter": e} for e in ("e", "gone", None, None)])}
+    encounters = star.fact_encounters(raw(spark, "encounters", [{"id": "e"}]))
+    rows = reports.conform_event_fact_keys(events, encounters).collect()
+    assert sorted((r.encounter_key or "", r.encounter_found) for r in rows) == sorted(
+        [(key(spark, "e"), True), (key(spark, "gone"), False), ("", False), ("", False)]
+    )

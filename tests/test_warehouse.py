@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carestar import jobs
 from carestar.plans import star
-from carestar.plans.warehouse import NullKeyError, Warehouse
+from carestar.plans.warehouse import NullKeyError, Warehouse, refresh_payer_mart, store_payer_mart, view_name
 from carestar.sources.csv_landing import HeaderMismatch, read_csv_export
 from tests.conftest import data_dir
 from tests.helpers import raw
@@ -138,3 +138,20 @@ def test_inserted_fact_rows_land_in_their_buckets(spark, wh):
     )
     assert placed.count() == 40
     assert placed.where("file_bucket is null or bucket != file_bucket").count() == 0
+
+
+def test_payer_mart_recovers_encounters_of_a_stopped_refresh(spark, wh):
+    def batch(*ids):
+        return star.fact_encounters(raw(spark, "encounters", [{"id": i, "payer": "x", "total_claim_cost": "10"} for i in ids]))
+
+    def published():
+        return [(r.total_claims, int(r.gross_billed_amount)) for r in wh.table(view_name("payer_claim_leakage")).collect()]
+
+    wh.insert_if_absent("dim_payers", star.dim_payers(raw(spark, "payers", [{"id": "x", "name": "X"}])))
+    wh.insert_if_absent("fact_encounters", batch("1"))
+    store_payer_mart(wh)
+    refresh_payer_mart(wh, wh.insert_if_absent("fact_encounters", batch("1", "2")))
+    assert published() == [(2, 20)]
+    wh.insert_if_absent("fact_encounters", batch("3", "4"))  # the run stops here, before its refresh
+    refresh_payer_mart(wh, wh.insert_if_absent("fact_encounters", batch("3", "4")))
+    assert published() == [(4, 40)]
