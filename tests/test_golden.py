@@ -219,3 +219,21 @@ def test_events_without_an_encounter_are_kept(spark):
     assert sorted((r.encounter_key or "", r.encounter_found) for r in rows) == sorted(
         [(key(spark, "e"), True), (key(spark, "gone"), False), ("", False), ("", False)]
     )
+
+
+def test_cohort_per_age_band(spark, case):
+    c = case
+    cohort = marts.hypertension_cohort_progression(c["patients"], c["diagnoses"], c["labs"], c["prescriptions"])
+    assert {tuple(r) for r in reports.cohort_progression_matrix(cohort).collect()} == {
+        (40, "F", 1, 1, 1, D("65.00"), D("5.00")),
+        (20, "M", 1, 0, 1, None, D("0.00")),
+        (70, "M", 1, 1, 0, D("0.00"), None),
+    }
+
+
+def test_headline_figures(spark, case):
+    c = case
+    mart = marts.payer_claim_leakage(c["payers"], c["encounters"])
+    high_risk = marts.high_risk_alert_counts(c["patients"], c["prescriptions"], c["allergies"])
+    rows = reports.executive_overview(mart, high_risk).collect()
+    assert [tuple(r) for r in rows] == [(4, D("350.01"), D("22.86"), 4, 1)]
