@@ -2,15 +2,16 @@
 
 A line that stands in many documents of one host is navigation, a notice or a footer.  Lines are
 compared in lower case with white space collapsed.  A line counts a document once, and copies of a document
-once in all: documents whose least line hash agrees are taken for copies, so that a page
-mirrored a thousand times does not turn its own text into boilerplate.  Common lines are cut
-from the documents; those with too little left are rejected.
+once in all, so that a page mirrored a thousand times does not turn its own text into boilerplate.
+Copies have the same lines in the same order.  Common lines are cut from the documents; those with too
+little left are rejected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -64,32 +65,34 @@ def text_counts(text: str) -> tuple[int, ...]:
 
 
 def document_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct lines of each document, with its least line hash."""
+    """The distinct lines of each document and one NULL line, each with a hash of all its lines."""
     for batch in sliced(batches):
-        hosts, lines, groups = [], [], []
+        hosts, lines, documents = [], [], []
         for host, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            own = {line_hash(line) for line in (text or "").split("\n")} - {None}
-            if own:
-                hosts += [host] * len(own)
-                groups += [min(own)] * len(own)
-                lines += own
+            hashes = [h for line in (text or "").split("\n") if (h := line_hash(line)) is not None]
+            own = [None, *set(hashes)]
+            hosts += [host] * len(own)
+            documents += [xxhash.xxh64_intdigest(np.array(hashes, np.int64).tobytes()) - (1 << 63)] * len(own)
+            lines += own
         yield pa.record_batch(
-            [pa.array(hosts, pa.string()), pa.array(lines, pa.int64()), pa.array(groups, pa.int64())],
-            names=["host", "line", "copies"],
+            [pa.array(hosts, pa.string()), pa.array(lines, pa.int64()), pa.array(documents, pa.int64())],
+            names=["host", "line", "document"],
         )
 
 
 def common_lines(docs: DataFrame, host: str, text: str, least_documents: int, share: float) -> DataFrame:
-    """Per host, the lines in at least ``least_documents`` documents and ``share`` of them all."""
+    """Per host, the lines in at least ``least_documents`` distinct documents and ``share`` of them all."""
     own = docs.select(F.col(host).cast("string").alias("host"), F.col(text).cast("string").alias("text"))
-    lines = own.mapInArrow(document_lines, "host string, line long, copies long")
-    counted = lines.groupBy("host", "line").agg(F.count_distinct("copies").alias("documents"))
-    counted = counted.where(F.col("documents") >= least_documents)
-    sizes = own.groupBy("host").count()
+    lines = own.mapInArrow(document_lines, "host string, line long, document long")
+    counted = lines.groupBy("host", "line").agg(F.count_distinct("document").alias("documents"))
+    # Every document has the NULL line, so its count is the size of the host.
+    counted = stored(counted.where(F.col("line").isNull() | (F.col("documents") >= least_documents)), "line-counts")
+    sizes = counted.where("line is null").select("host", F.col("documents").alias("size"))
     return (
-        counted.alias("l")
+        counted.where("line is not null")
+        .alias("l")
         .join(sizes.alias("h"), F.col("l.host").eqNullSafe(F.col("h.host")))
-        .where(F.col("documents") >= F.col("count") * share)
+        .where(F.col("documents") >= F.col("size") * share)
         .groupBy("l.host")
         .agg(F.collect_list("line").alias("common"))
     )
@@ -133,8 +136,8 @@ def apply_quality_rules(
 
     ``base_failed``: fewer than ``least_words`` words, or more than ``most_repeated`` of them in repeated
     3-word windows.  ``kept``: not so, and at least ``least_left`` of the words stand outside lines that are common
-    on the host (in ``least_documents`` documents and ``common_share`` of all).  New columns replace input columns
-    of the same name.
+    on the host (in ``least_documents`` documents and ``common_share`` of all, copies counted once).
+    New columns replace input columns of the same name.
 
     A NULL text has no words and fails; it stays NULL.  NULL is a host of its own.  Equal rows get equal
     verdicts.

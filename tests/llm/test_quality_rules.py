@@ -42,5 +42,18 @@ def test_boilerplate_is_cut_and_depleted_documents_go(spark):
     assert all(by_id[200 + i].kept for i in range(60))
 
 
+def test_pages_of_mostly_shared_lines_are_depleted(spark):
+    footers = [" ".join(f"footer{k}word{i}" for i in range(10)) for k in range(30)]
+    pages = ["\n".join([*footers, f"own line of page {i}"]) for i in range(60)]
+    # Copies enlarge neither the count of a line nor the host.
+    copied = " ".join(f"copied{i}" for i in range(60))
+    docs = [(i, "site", t) for i, t in enumerate(pages + [copied] * 2000)]
+    rows = apply_quality_rules(spark.createDataFrame(docs, "doc_id long, source string, text string")).collect()
+    assert {(r.kept, r.n_common_words, r.text) for r in rows if r.doc_id < 60} == {
+        (False, 300, f"own line of page {i}") for i in range(60)
+    }
+    assert {(r.kept, r.n_common_words) for r in rows if r.doc_id >= 60} == {(True, 0)}
+
+
 def test_empty_table(spark):
     assert apply_quality_rules(spark.createDataFrame([], "doc_id long, source string, text string")).collect() == []
