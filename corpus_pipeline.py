@@ -30,10 +30,19 @@ def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document of smallest id of every group of near duplicates."""
-    groups = near_duplicates(docs, shingle=3, distance=3)
-    dropped = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep one row of every group of near duplicates: that of smallest id, then of least text digest.
+
+    Rows without an id come last.  An id that several texts share stands for none of them, so rows are told apart by
+    id and text.
+    """
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    keyed = docs.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", digest.alias("digest")).alias("key"), *COLUMNS)
+    groups = near_duplicates(keyed, shingle=3, distance=3, id_column="key")
+    kept = groups.where("key = component_id").select("key")
+    # Equal texts end up in one group; of rows with equal id and text the least of the other columns stays.
+    others = [c for c in COLUMNS if c not in ("doc_id", "text")]
+    rows = keyed.groupBy("key").agg(F.min(F.struct(*others, "text")).alias("row"))
+    return rows.join(kept, "key", "left_semi").select("key.doc_id", "row.*").select(*COLUMNS)
 
 
 def passage_removal(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
