@@ -1,10 +1,10 @@
 """Judge urls by rules for hosts and, where none fits, by labelled path templates.
 
 The paths of a host form a tree of segments.  Numbers in a segment are wildcards from the start.  Level by level,
-a node with too many different children gets one wildcard child, and children whose share of
-blocked urls does not differ from their siblings' by more than chance are merged.  What
-remains are templates such as ``/en/*``.  A template is blocked if the share of blocked
-urls among its labelled ones, smoothed towards one half, is high enough.
+children whose share of blocked urls does not differ from their siblings' by more than chance are
+merged, and so are the children without labels of a node that has too many.  The two kinds stay apart, so labels
+of one section never judge another that has none.  What remains are templates such as ``/en/*``.
+A template is blocked if the share of blocked urls among its labelled ones, smoothed towards one half, is high enough.
 Urls are counted per template before anything is joined, so a large host costs no more than its templates.
 """
 
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from carestar.llm.storage import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Merged children with and without labels; no segment of a path holds a slash.
+LABELLED, UNLABELLED = "/labelled", "/unlabelled"
 URL = r"(?s)\A.*?://([^/?#]*)([^?#]*)"
 
 
@@ -55,6 +57,7 @@ def path_templates(urls: DataFrame, depth: int = 6, most_children: int = 50, dev
     """The template of each distinct path shape of a host.
 
     ``urls`` has ``host``, ``shape`` (segments), ``labelled`` and ``blocked`` (counts).  Segments below ``depth`` stay as they are.
+    Merged segments are ``LABELLED`` or ``UNLABELLED``.
     """
     tree = urls.withColumn("template", F.col("shape"))
     deepest = urls.agg(F.max(F.size("shape"))).first()[0] or 0
@@ -73,14 +76,12 @@ def path_templates(urls: DataFrame, depth: int = 6, most_children: int = 50, dev
         merged = children.join(parents, ["host", "parent"]).withColumn("alike", F.coalesce(alike, F.lit(False)).cast("int"))
         siblings = Window.partitionBy("host", "parent")
         merged = merged.withColumn("all_alike", F.sum("alike").over(siblings)).where(
-            (F.col("children") > most_children) | ((F.col("alike") == 1) & (F.col("all_alike") > 1))
+            ((F.col("n") == 0) & (F.col("children") > most_children)) | ((F.col("alike") == 1) & (F.col("all_alike") > 1))
         )
-        merged = merged.select("host", "parent", "child", F.lit(True).alias("merged"))
+        merged = merged.select("host", "parent", "child", F.when(F.col("n") > 0, LABELLED).otherwise(UNLABELLED).alias("merged"))
         tree = nodes.join(merged, ["host", "parent", "child"], "left").withColumn(
             "template",
-            F.when(F.col("merged"), F.transform("template", lambda s, i: F.when(i == level, F.lit("*")).otherwise(s))).otherwise(
-                F.col("template")
-            ),
+            F.transform("template", lambda s, i: F.when(i == level, F.coalesce("merged", s)).otherwise(s)),
         ).drop("parent", "child", "merged")
         # The next level reads this one several times.
         tree = stored(tree, "url-tree")
@@ -99,6 +100,8 @@ def judge_urls(
     Where a rule fits, its verdict holds and is the url's label.  Other urls are blocked if their template's blocked share is at
     least ``purity`` after adding ``smoothing`` urls of which half are blocked; without labels that never happens.  A
     NULL url, or one without ``://``, has an empty host and path and is allowed.  The columns replace input columns of the same name.
+
+    Merged segments read ``*`` like numbers, so templates that were kept apart can read alike with different purity.
     """
     url = F.col(url_column).cast("string")
     made = ["host", "path", "rule", "template", "purity", "verdict"]
@@ -117,13 +120,14 @@ def judge_urls(
     share = (F.sum("blocked") + smoothing / 2) / (F.sum("labelled") + smoothing)
     pure = tree.groupBy("host", "template").agg(share.alias("purity"))
     judged = stored(tree.join(pure, ["host", "template"]).select("host", "shape", "template", "purity"), "url-templates")
+    segments = F.transform("template", lambda s: F.when(s.isin(LABELLED, UNLABELLED), "*").otherwise(s))
     verdict = F.coalesce("found.verdict", F.when(F.col("purity") >= purity, F.lit("block")).otherwise(F.lit("allow")))
     return split.join(judged, ["host", "shape"], "left").select(
         *[F.col("page")[c].alias(c) for c in others],
         "host",
         "path",
         F.col("found.rule").alias("rule"),
-        F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"),
+        F.concat(F.lit("/"), F.array_join(segments, "/")).alias("template"),
         "purity",
         verdict.alias("verdict"),
     )

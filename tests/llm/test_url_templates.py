@@ -42,6 +42,18 @@ def test_templates_learn_from_labelled_urls(spark):
     assert {found[u].template for u in slugs} == {"/*/edit"}
 
 
+def test_blocked_sections_do_not_judge_others_on_large_sites(spark):
+    rules = (Rule("block", "site.test", "/de/"), Rule("block", "site.test", "/ads/"))
+    for sections in (10, 80):
+        blocked = [f"http://site.test/{s}/{i}" for s in ("de", "ads") for i in range(30)]
+        names = [f"{'abcdefgh'[i % 8]}x{'klmnopqrst'[i // 8]}" for i in range(sections)]
+        # The last one is a number and reads like a merged section.
+        clean = [f"http://site.test/{s}/1" for s in [*names, "7"]]
+        found = judged(spark, blocked + clean, rules)
+        assert {found[u].verdict for u in blocked} == {"block"}
+        assert {(found[u].verdict, found[u].purity) for u in clean} == {("allow", 0.5)}
+
+
 def test_empty_table_and_no_rules(spark):
     assert judged(spark, []) == {}
     assert judged(spark, ["http://a.test/"], ())["http://a.test/"].verdict == "allow"
