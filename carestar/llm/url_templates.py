@@ -94,10 +94,12 @@ def judge_urls(
     purity: float = 0.8,
     smoothing: float = 10.0,
     url_column: str = "url",
+    label_column: str | None = None,
 ) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` (that fits), ``template``, ``purity`` and ``verdict`` (block or allow).
 
-    Where a rule fits, its verdict holds and is the url's label.  Other urls are blocked if their template's blocked share is at
+    Where a rule fits, its verdict holds and is the url's label.  ``label_column`` may label the others (block, allow or NULL);
+    templates learn from those labels too.  Urls without a rule are blocked if their template's blocked share is at
     least ``purity`` after adding ``smoothing`` urls of which half are blocked; without labels that never happens.  A
     NULL url, or one without ``://``, has an empty host and path and is allowed.  The columns replace input columns of the same name.
 
@@ -106,16 +108,18 @@ def judge_urls(
     url = F.col(url_column).cast("string")
     made = ["host", "path", "rule", "template", "purity", "verdict"]
     others = [c for c in pages.columns if c not in made]
-    split = pages.select(F.struct(*others).alias("page"), url_host(url).alias("host"), url_path(url).alias("path"))
+    given = F.col(label_column) if label_column else F.lit(None)
+    split = pages.select(
+        F.struct(*others).alias("page"), url_host(url).alias("host"), url_path(url).alias("path"), given.cast("string").alias("given")
+    )
     split = split.withColumns(
         {
             "found": fitting_rule(F.col("host"), F.col("path"), rules),
             "shape": F.split(F.regexp_replace(F.regexp_replace("path", r"\A/", ""), r"[0-9]+", "*"), "/"),
         }
     )
-    shapes = split.groupBy("host", "shape").agg(
-        F.count("found.verdict").alias("labelled"), F.count_if(F.col("found.verdict") == "block").alias("blocked")
-    )
+    label = F.coalesce("found.verdict", F.when(F.col("given").isin("block", "allow"), F.col("given")))
+    shapes = split.groupBy("host", "shape").agg(F.count(label).alias("labelled"), F.count_if(label == "block").alias("blocked"))
     tree = path_templates(stored(shapes, "url-shapes"))
     share = (F.sum("blocked") + smoothing / 2) / (F.sum("labelled") + smoothing)
     pure = tree.groupBy("host", "template").agg(share.alias("purity"))

@@ -54,6 +54,15 @@ def test_blocked_sections_do_not_judge_others_on_large_sites(spark):
         assert {(found[u].verdict, found[u].purity) for u in clean} == {("allow", 0.5)}
 
 
+def test_templates_learn_from_labels_of_pages(spark):
+    spam = [(f"http://blog.test/spam/{i}", "block" if i < 40 else None) for i in range(50)]
+    posts = [(f"http://blog.test/post/{i}", "allow" if i < 40 else None) for i in range(50)]
+    pages = spark.createDataFrame(spam + posts, "url string, label string")
+    found = judge_urls(pages, RULES, label_column="label").collect()
+    assert {(r.template, r.verdict, r.rule) for r in found} == {("/spam/*", "block", None), ("/post/*", "allow", None)}
+    assert {r.verdict for r in judge_urls(pages, RULES).collect()} == {"allow"}
+
+
 def test_empty_table_and_no_rules(spark):
     assert judged(spark, []) == {}
     assert judged(spark, ["http://a.test/"], ())["http://a.test/"].verdict == "allow"
