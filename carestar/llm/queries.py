@@ -1,4 +1,4 @@
-"""Ready-to-run jobs over a folder with ``documents``, ``pages``, ``benchmark`` and ``labels`` tables.
+"""Ready-to-run jobs over a folder with ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings`` tables.
 
 Each takes ``(spark, source_dir)``, applies one operator to the whole table and returns a row per
 document or page with its measures and digests.
@@ -6,14 +6,18 @@ document or page with its measures and digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.llm.decontamination import remove_benchmark
 from carestar.llm.markov_model import score_texts
 from carestar.llm.mixing import mix_sources
+from carestar.llm.pivot_clusters import pivot_clusters
 from carestar.llm.quality_model import fit_quality_model, score_quality
 from carestar.llm.quality_rules import apply_quality_rules
+from carestar.llm.sentence_pieces import piece_ids, text_of_ids
 from carestar.llm.simhash import near_duplicates
 from carestar.llm.substring_dedup import remove_repeated_passages
 from carestar.llm.suffix_dedup import remove_repeated_strings
@@ -118,3 +122,28 @@ def documents_without_repeated_strings(spark: SparkSession, source_dir: str) ->
     """Cut 100-byte strings that occur earlier in the corpus, and digest the bytes that stay."""
     cut = remove_repeated_strings(table(spark, source_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenized_documents(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and digest of the text they turn back into.
+
+    The model is ``piece_bpe_32k.model`` in the folder that the environment variable TOKENIZER_DIR names, unless another is given.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = table(spark, source_dir, "documents").select("doc_id", piece_ids(F.col("text"), model_file).alias("ids"))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(text_of_ids(F.col("ids"), model_file), 256).alias("decoded_sha256"),
+    )
+
+
+def clustered_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest of 40 centroids for every embedding of 64 components."""
+    found = pivot_clusters(table(spark, source_dir, "embeddings"), clusters=40, rounds=5, size=64, seed=2)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    about = found.centroids.select("cluster", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+    return found.assigned.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
