@@ -24,8 +24,8 @@ from sentencepiece import SentencePieceProcessor
 
 MARKER = "▁"
 #: Texts are handled in groups of about so many bytes; a table holds so many chunks at most, before the next group.
-GROUP_BYTES = 8 << 20
-TABLE_CHUNKS = 500_000
+GROUP_BYTES = 1 << 20
+TABLE_CHUNKS = 100_000
 
 
 class ChunkTable:
