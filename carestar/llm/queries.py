@@ -17,7 +17,7 @@ from carestar.llm.mixing import mix_sources
 from carestar.llm.pivot_clusters import pivot_clusters
 from carestar.llm.quality_model import fit_quality_model, score_quality
 from carestar.llm.quality_rules import apply_quality_rules
-from carestar.llm.sentence_pieces import piece_ids, text_of_ids
+from carestar.llm.sentence_pieces import round_trip
 from carestar.llm.simhash import near_duplicates
 from carestar.llm.substring_dedup import remove_repeated_passages
 from carestar.llm.suffix_dedup import remove_repeated_strings
@@ -130,12 +130,12 @@ def tokenized_documents(spark: SparkSession, source_dir: str, model_file: str |
     The model is ``piece_bpe_32k.model`` in the folder that the environment variable TOKENIZER_DIR names, unless another is given.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    coded = table(spark, source_dir, "documents").select("doc_id", piece_ids(F.col("text"), model_file).alias("ids"))
+    coded = table(spark, source_dir, "documents").select("doc_id", round_trip(F.col("text"), model_file).alias("coded"))
     return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(text_of_ids(F.col("ids"), model_file), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
     )
 
 

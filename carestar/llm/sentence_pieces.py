@@ -141,6 +141,14 @@ def decoder(model: bytes) -> Callable[[pa.Array], pa.Array]:
     return decode
 
 
+def in_groups(convert: Callable[[pa.Array], pa.Array], column: pa.Array, width: int, kind: pa.DataType) -> pa.Array:
+    parts = [convert(group) for group in array_groups(column, width)]
+    return pa.concat_arrays(parts).cast(kind) if parts else pa.array([], kind)
+
+
+IDS, TEXT = pa.list_(pa.int32()), pa.string()
+
+
 def piece_ids(text: Column, model_file: str) -> Column:
     """The ids of ``text``, with an end id; those of a NULL or empty text are the end id alone.
 
@@ -152,8 +160,7 @@ def piece_ids(text: Column, model_file: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = encoder(model)
         for batch in batches:
-            parts = [encode(group) for group in array_groups(batch, 1)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            yield in_groups(encode, batch, 1, IDS)
 
     return ids(text.cast("string"))
 
@@ -166,7 +173,20 @@ def text_of_ids(ids: Column, model_file: str) -> Column:
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decode = decoder(model)
         for batch in batches:
-            parts = [decode(group) for group in array_groups(batch, 4)]
-            yield (pa.concat_arrays(parts) if parts else pa.array([], pa.string())).cast(pa.string())
+            yield in_groups(decode, batch, 4, TEXT)
 
     return text(ids)
+
+
+def round_trip(text: Column, model_file: str) -> Column:
+    """A struct of ``ids`` and the ``text`` they turn back into; one Python worker does both."""
+    model = Path(model_file).read_bytes()
+
+    @F.arrow_udf("ids array<int>, text string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode, decode = encoder(model), decoder(model)
+        for batch in batches:
+            ids = in_groups(encode, batch, 1, IDS)
+            yield pa.StructArray.from_arrays([ids, in_groups(decode, ids, 4, TEXT)], ["ids", "text"])
+
+    return both(text.cast("string"))

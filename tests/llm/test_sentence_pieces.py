@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from carestar.llm import sentence_pieces
-from carestar.llm.sentence_pieces import piece_ids, text_of_ids
+from carestar.llm.sentence_pieces import piece_ids, round_trip, text_of_ids
 from tests.llm.corpora import corpus
 
 # Made up for the test: white space, markers and control pieces in odd places.
@@ -28,12 +28,12 @@ def test_same_ids_and_texts_as_the_library(spark, model_file, monkeypatch, limit
     library = SentencePieceProcessor(model_file=model_file)
     texts = ODD + [text for _, text in corpus(size=60)]
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, `a.b` int").repartition(3)
-    coded = docs.select("*", piece_ids(F.col("text"), model_file).alias("ids"))
-    rows = coded.select("text", "ids", text_of_ids(F.col("ids"), model_file).alias("back")).collect()
+    coded = docs.select("*", piece_ids(F.col("text"), model_file).alias("ids"), round_trip(F.col("text"), model_file).alias("both"))
+    rows = coded.select("text", "ids", "both", text_of_ids(F.col("ids"), model_file).alias("back")).collect()
     assert len(rows) == len(texts)
     for row in rows:
         ids = library.encode(row.text or "", add_eos=True)
-        assert (row.ids, row.back) == (ids, library.decode(ids))
+        assert (row.ids, row.back) == (row.both.ids, row.both.text) == (ids, library.decode(ids))
 
 
 def test_empty_table(spark, model_file):
