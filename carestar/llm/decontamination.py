@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestar.llm.columns import named, packed, unpacked
 from carestar.llm.repeats import slices
 from carestar.llm.suffix_dedup import refined
 from carestar.llm.textscan import ALPHANUMERIC, LOWER, chunks, counted_ranges, find_words, per_text, word_codes
@@ -238,18 +239,16 @@ def remove_benchmark(
 
     A NULL text has no words and stays NULL; NULL ids are left out of ``items``.
     """
-    others = [c for c in docs.columns if c != text_column]
-    text = F.col(text_column).cast("string")
-    own = docs.select(text.alias("text"), F.struct(text.isNull().alias("_no_text"), *others).alias("rest"))
+    own = docs.select(named(text_column).cast("string").alias("text"), packed(docs, text_column))
     rest = own.schema["rest"].dataType.simpleString()
     blocks = phrase_blocks(benchmark, item_column, item_text, width)
     cleaned = own.mapInArrow(
         cleaned_documents(blocks), f"rest {rest}, text string, n_words long, n_hit long, items array<string>"
     )
     made = ["n_words", "n_hit", "items"]
-    text = F.when(~F.col("rest._no_text"), F.col("text")).alias(text_column)
+    text = F.when(~F.col("rest.no_text"), F.col("text"))
     return cleaned.select(
-        *[text if c == text_column else F.col("rest")[c].alias(c) for c in docs.columns if c not in made],
+        *unpacked(docs, text_column, text, made),
         "n_words",
         "n_hit",
         F.array_sort(F.array_distinct(F.filter("items", lambda i: i.isNotNull()))).alias("items"),

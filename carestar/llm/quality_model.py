@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestar.llm.columns import named, packed, unpacked
 from carestar.llm.textscan import BYTE_CODES, NOT_SPACE, Chunk, Hasher, chunks, find_words, mixed, per_text
 
 BUCKETS = 1 << 18
@@ -154,10 +155,9 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
                 scores.append(1 / (1 + np.exp(-(total / np.maximum(count, 1) + bias))))
             yield pa.record_batch([batch.column("rest"), batch.column("text"), np.concatenate(scores)], names=["rest", "text", "score"])
 
-    others = [c for c in docs.columns if c not in (text_column, score_column)]
-    own = docs.select(F.struct(F.lit(True).alias("_row"), *others).alias("rest"), F.col(text_column).cast("string").alias("text"))
+    own = docs.select(packed(docs, text_column), named(text_column).cast("string").alias("text"))
     scored = own.mapInArrow(run, f"rest {own.schema['rest'].dataType.simpleString()}, text string, score double")
     return scored.select(
-        *[F.col("text").alias(c) if c == text_column else F.col("rest")[c].alias(c) for c in docs.columns if c != score_column],
+        *unpacked(docs, text_column, F.col("text"), [score_column]),
         F.col("score").alias(score_column),
     )

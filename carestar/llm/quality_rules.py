@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestar.llm.columns import named, packed, unpacked
 from carestar.llm.storage import stored
 from carestar.llm.textscan import sliced
 
@@ -143,11 +144,10 @@ def apply_quality_rules(
     verdicts.
     """
     common = stored(common_lines(docs, host_column, text_column, least_documents, common_share), "common-lines")
-    others = [c for c in docs.columns if c != text_column]
     own = docs.select(
-        F.col(host_column).cast("string").alias("host"),
-        F.col(text_column).cast("string").alias("text"),
-        F.struct(F.lit(True).alias("_row"), *others).alias("rest"),
+        named(host_column).cast("string").alias("host"),
+        named(text_column).cast("string").alias("text"),
+        packed(docs, text_column),
     )
     # The stored table's size decides whether Spark broadcasts it or sorts both sides.
     joined = own.alias("d").join(common.alias("c"), F.col("d.host").eqNullSafe(F.col("c.host")), "left")
@@ -160,6 +160,6 @@ def apply_quality_rules(
     judged = judged.withColumn("base_failed", failed).withColumn("kept", ~failed & left)
     made = [*COUNTS, "n_common_words", "base_failed", "kept"]
     return judged.select(
-        *[F.col("text").alias(c) if c == text_column else F.col("rest")[c].alias(c) for c in docs.columns if c not in made],
+        *unpacked(docs, text_column, F.col("text"), made),
         *made,
     )

@@ -34,6 +34,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestar.llm.columns import named, packed
 from carestar.llm.storage import stored
 from carestar.llm.textscan import (
     BYTE_CODES,
@@ -84,7 +85,7 @@ class Units:
         else:
             words = find_words(chunk.data, chunk.bounds)
             self.starts, self.ends, self.first = words
-            self.codes = hasher.spans(self.starts, self.ends)
+            self.codes = hasher.contents(self.starts, self.ends)
             self.hasher = Hasher(self.codes)
 
 
@@ -142,7 +143,7 @@ def contexts(units: Units, rule: Windows) -> tuple[np.ndarray, ...]:
         start = np.concatenate([start, start[twice] + runs[twice] - 1])
         runs = np.concatenate([runs, np.ones(twice.sum(), runs.dtype)])
     text = np.searchsorted(first, start, "right") - 1
-    content = units.hasher.spans(start, start + runs - 1 + width)
+    content = units.hasher.contents(start, start + runs - 1 + width)
     return value[heads], content, text, start - first[text], runs
 
 
@@ -265,7 +266,7 @@ def context_texts(rule: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 runs = np.where(alone, 1, np.repeat(runs, counts))
                 start = units.first[text] + index
                 end = start + runs - 1 + rule.width
-                keys = np.where(alone, signed(units.hasher.spans(start, end)), keys)
+                keys = np.where(alone, signed(units.hasher.contents(start, end)), keys)
                 for part in range(0, len(start), 2_000):
                     cut = slice(part, part + 2_000)
                     yield pa.record_batch(
@@ -274,8 +275,9 @@ def context_texts(rule: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                             ids[chunk.low : chunk.high][text[cut]],
                             place(units.marks[text[cut]], index[cut], runs[cut]),
                             slices(chunk.data, units.starts[start[cut]], units.ends[end[cut] - 1]),
+                            alone[cut],
                         ],
-                        names=["key", "doc", "place", "piece"],
+                        names=["key", "doc", "place", "piece", "alone"],
                     )
 
     return run
@@ -284,8 +286,8 @@ def context_texts(rule: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Whole groups of equal key, several at a time.
 
-    Only windows that were split from a crowded fragment can fill a pack with one key.  They are
-    all equal and sorted by document, so the first row stands for those already seen.
+    Windows that were split from a crowded fragment may fill packs with one key.  They are all equal and
+    sorted by document, so the first row stands for those already seen.  Other groups are held whole, as their size is bounded.
     """
     held, size = [], 0
     for batch in batches:
@@ -302,8 +304,7 @@ def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             yield table.slice(0, last)
             held = table.slice(last).combine_chunks().to_batches()
         else:
-            runs = unplace(table.column("place").to_numpy())[2]
-            if runs.max() > 1:
+            if not pc.all(table.column("alone")).as_py():
                 continue
             yield table
             held = table.slice(0, 1).combine_chunks().to_batches()
@@ -392,19 +393,18 @@ def cut_texts(rule: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 def remove_repeats(docs: DataFrame, rule: Windows, id_column: str, text_column: str) -> DataFrame:
     """``docs`` with repeated stretches removed.
 
-    Returns ``rest`` (the columns of ``docs`` other than the text, as a struct), ``kept`` (what is left of the
+    Returns ``rest`` (the other columns of ``docs``, see :func:`packed`), ``kept`` (what is left of the
     text, as bytes), ``n_units``, ``n_removed`` and ``n_spans`` (removed stretches).
     """
-    others = [c for c in docs.columns if c != text_column]
-    text = F.col(text_column).cast("string")
+    text = named(text_column).cast("string")
     texts = docs.select(
         # Documents without an id are spread by their text.
-        F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text)).alias("doc"),
+        F.coalesce(named(id_column).cast("long"), F.xxhash64(text)).alias("doc"),
         text.alias("text"),
-        F.struct(*others).alias("rest"),
+        packed(docs, text_column, no_id=named(id_column).isNull()),
     )
     found = (
-        texts.where(f"rest.`{id_column}` is not null")
+        texts.where("not rest.no_id")
         .select("doc", "text")
         .mapInArrow(context_rows(rule), "key long, content long, doc long, place long")
         .repartition("key")
@@ -423,7 +423,7 @@ def remove_repeats(docs: DataFrame, rule: Windows, id_column: str, text_column:
     texts = texts.repartition("doc")
     windows = (
         texts.join(marks, "doc", "left")
-        .mapInArrow(context_texts(rule), "key long, doc long, place long, piece binary")
+        .mapInArrow(context_texts(rule), "key long, doc long, place long, piece binary, alone boolean")
         .repartition("key")
         .sortWithinPartitions("key", "doc", "place")
         .mapInArrow(repeated_windows(rule), "doc long, place long")

@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestar.llm.columns import unpacked
 from carestar.llm.repeats import Windows, remove_repeats
 from carestar.llm.textscan import find_words, word_codes
 
@@ -84,11 +85,10 @@ def remove_repeated_passages(
     other.
     """
     rule = Windows("words", width, min(5, width), within=False, classify=repeated_passages)
-    marked = docs.withColumn("_no_text", F.col(text_column).isNull())
-    cut = remove_repeats(marked, rule, id_column, text_column)
-    text = F.when(~F.col("rest._no_text"), F.col("kept").cast("string")).alias(text_column)
+    cut = remove_repeats(docs, rule, id_column, text_column)
+    text = F.when(~F.col("rest.no_text"), F.col("kept").cast("string"))
     made = {"n_words": "n_units", "n_removed": "n_removed", "n_spans": "n_spans"}
     return cut.select(
-        *[text if c == text_column else F.col("rest")[c].alias(c) for c in docs.columns if c not in made],
+        *unpacked(docs, text_column, text, made),
         *[F.col(c).alias(name) for name, c in made.items()],
     )

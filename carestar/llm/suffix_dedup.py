@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestar.llm.columns import unpacked
 from carestar.llm.repeats import Windows, group_heads, remove_repeats
 
 #: Bytes that the first buckets are sorted by.
@@ -75,6 +76,6 @@ def remove_repeated_strings(
     cut = remove_repeats(docs, rule, id_column, text_column)
     made = {"kept": "kept", "n_bytes": "n_units", "n_removed": "n_removed", "n_spans": "n_spans"}
     return cut.select(
-        *[F.col("rest")[c].alias(c) for c in docs.columns if c != text_column and c not in made],
+        *unpacked(docs, text_column, None, made),
         *[F.col(c).alias(name) for name, c in made.items()],
     )

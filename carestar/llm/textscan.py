@@ -7,12 +7,14 @@ A NULL text is an empty one.
 
 Stretches are hashed with a polynomial over 64-bit integers: with running sums of
 ``code[i] * BASE**i``, the hash of any stretch is one subtraction and one
-multiplication, whatever its length.
+multiplication, whatever its length.  Modulo 2**64 some long alternating patterns share their hash for any base, so
+hashes that stand for a text are combined with a second polynomial modulo a prime.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +25,8 @@ CHUNK_BYTES = 256 << 10
 KEPT_POWERS = 2 << 20
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
+PRIME = (1 << 31) - 1
+PRIME_BASE = 1_176_340_811
 SPACES = b"\t\n\x0b\x0c\r "
 
 BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -115,10 +119,29 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def folded(values: np.ndarray) -> np.ndarray:
+    """The same values modulo ``PRIME``, at most a few above it for values below 2**62."""
+    return (values & np.uint64(PRIME)) + (values >> np.uint64(31))
+
+
+_prime_powers: dict[int, np.ndarray] = {}
+
+
+def prime_powers(base: int, count: int) -> np.ndarray:
+    """``base**0 .. base**(count-1)`` modulo ``PRIME``; kept for the next chunk."""
+    known = _prime_powers.get(base, np.ones(1, np.uint64))
+    while len(known) < count:
+        known = np.concatenate([known, known * np.uint64(pow(base, len(known), PRIME)) % np.uint64(PRIME)])
+    if len(known) <= KEPT_POWERS:
+        _prime_powers[base] = known
+    return known[:count]
+
+
 class Hasher:
     """Hashes of any stretches of a sequence of 64-bit codes."""
 
     def __init__(self, codes: np.ndarray):
+        self.codes = codes
         self.sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * powers(BASE, len(codes)), out=self.sums[1:])
         self.inverse = powers(INVERSE, len(codes) + 1)
@@ -126,6 +149,18 @@ class Hasher:
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
+    @cached_property
+    def prime_sums(self) -> np.ndarray:
+        sums = np.zeros(len(self.codes) + 1, np.uint64)
+        np.cumsum(folded((self.codes >> np.uint64(33)) * prime_powers(PRIME_BASE, len(self.codes))), out=sums[1:])
+        return sums
+
+    def contents(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Like ``spans``, for hashes that decide whether two stretches are equal."""
+        rest = folded(folded(self.prime_sums[ends] - self.prime_sums[starts]))
+        rest = rest * prime_powers(pow(PRIME_BASE, -1, PRIME), len(self.codes) + 1)[starts] % np.uint64(PRIME)
+        return mixed(self.spans(starts, ends) ^ (rest << np.uint64(32)))
+
     def windows(self, width: int) -> np.ndarray:
         """The hash of the ``width`` codes from every position that has so many."""
         count = max(0, len(self.sums) - width)
@@ -134,7 +169,7 @@ class Hasher:
 
 def word_codes(data: np.ndarray, words: Words) -> np.ndarray:
     """A 64-bit hash of each word."""
-    return Hasher(BYTE_CODES[data]).spans(words.starts, words.ends)
+    return Hasher(BYTE_CODES[data]).contents(words.starts, words.ends)
 
 
 def counted_ranges(lengths: np.ndarray) -> np.ndarray:
