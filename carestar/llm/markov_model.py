@@ -156,10 +156,51 @@ def sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return chunk.data.view("<u2").astype(np.int64), chunk.bounds // 2
 
 
-def expected_counts(model: HiddenMarkov, usual: np.ndarray, symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Expected first states, moves and emitted symbols over texts cut into segments.
+def segment_passages(model: HiddenMarkov, by_symbol: np.ndarray, symbols: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """For each segment, how likely (up to a factor) it leads from each state at its first token to each one at its last."""
+    states = len(model.start)
+    found = np.empty((len(begin), states, states))
+    order = np.argsort(-size, kind="stable")
+    for low in range(0, len(order), SEGMENTS_AT_ONCE):
+        own = order[low : low + SEGMENTS_AT_ONCE]
+        active = np.searchsorted(-size[own], -np.arange(size[own[0]]), "left")
+        passage = np.eye(states) * by_symbol[symbols[begin[own]]][:, None]
+        for t, n in enumerate(active):
+            if t:
+                passage[:n] = (passage[:n].reshape(-1, states) @ model.moves).reshape(n, states, states)
+                passage[:n] *= by_symbol[symbols[begin[own[:n]] + t]][:, None]
+            if t % 8 == 7:
+                passage[:n] /= passage[:n].sum(axis=(1, 2), keepdims=True)
+        found[own] = passage / passage.sum(axis=(1, 2), keepdims=True)
+    return found
 
-    A text's first segment begins as the model says, later ones in the states' ``usual`` shares.
+
+def segment_borders(model: HiddenMarkov, passages: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The states at the end of each segment given the text up to there, and how well each goes with the text after it.
+
+    ``parts`` is the number of segments per text.  A step takes the next segment of every text that has one.
+    """
+    ends, later = np.empty(passages.shape[:2]), np.ones(passages.shape[:2])
+    texts = np.argsort(-parts, kind="stable")
+    first = (np.cumsum(parts) - parts)[texts]
+    active = np.searchsorted(-parts[texts], -np.arange(parts.max(initial=0)), "left")
+    for j, n in enumerate(active):
+        at = first[:n] + j
+        entry = ends[at - 1] @ model.moves if j else np.tile(model.start, (n, 1))
+        state = np.einsum("ni,nij->nj", entry, passages[at])
+        ends[at] = state / state.sum(axis=1, keepdims=True)
+    for j in range(len(active) - 1, 0, -1):
+        at = first[: active[j]] + j
+        value = np.einsum("nij,nj->ni", passages[at], later[at]) @ model.moves.T
+        later[at - 1] = value / value.sum(axis=1, keepdims=True)
+    return ends, later
+
+
+def expected_counts(model: HiddenMarkov, symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Expected first states, moves and emitted symbols over whole texts.
+
+    Texts are worked on in segments, many at a time, which bounds memory.  Each segment begins and ends
+    with what the rest of its text says about the states there, so the counts are those of uncut texts.
     """
     states = len(model.start)
     start, moves, emitted = np.zeros(states), np.zeros((states, states)), np.zeros((SYMBOLS, states))
@@ -167,8 +208,10 @@ def expected_counts(model: HiddenMarkov, usual: np.ndarray, symbols: np.ndarray,
     begin = np.repeat(first[:-1], parts) + counted_ranges(parts) * SEGMENT
     size = np.minimum(np.repeat(first[1:], parts) - begin, SEGMENT)
     opens = counted_ranges(parts) == 0
-    order = np.argsort(-size, kind="stable")
     by_symbol = np.ascontiguousarray(model.symbols.T)
+    ends, later = segment_borders(model, segment_passages(model, by_symbol, symbols, begin, size), parts)
+    before = np.roll(ends, 1, axis=0)
+    order = np.argsort(-size, kind="stable")
     for low in range(0, len(order), SEGMENTS_AT_ONCE):
         own = order[low : low + SEGMENTS_AT_ONCE]
         length, steps = size[own], int(size[own[0]])
@@ -178,14 +221,14 @@ def expected_counts(model: HiddenMarkov, usual: np.ndarray, symbols: np.ndarray,
         likely = by_symbol[seen]
         forward = np.zeros((steps, len(own), states))
         scale = np.ones((steps, len(own), 1))
-        state = np.where(opens[own][:, None], model.start, usual)
+        state = np.where(opens[own][:, None], model.start, before[own] @ model.moves)
         for t in range(steps):
             n = active[t]
             state = (state[:n] if not t else state[:n] @ model.moves) * likely[t, :n]
             scale[t, :n] = state.sum(axis=1, keepdims=True)
             state = state / scale[t, :n]
             forward[t, :n] = state
-        after = np.ones((len(own), states))
+        after = later[own] / (ends[own] * later[own]).sum(axis=1, keepdims=True)
         for t in reversed(range(steps)):
             n = active[t]
             arriving = likely[t, :n] * after[:n] / scale[t, :n]
@@ -193,6 +236,9 @@ def expected_counts(model: HiddenMarkov, usual: np.ndarray, symbols: np.ndarray,
             if t:
                 moves += forward[t - 1, :n].T @ arriving
                 after[:n] = arriving @ model.moves.T
+            else:
+                inner = ~opens[own]
+                moves += before[own][inner].T @ arriving[inner]
         posterior = forward
         real = np.arange(steps)[:, None] < length
         for k in range(states):
@@ -209,7 +255,7 @@ def summed_counts(model):
         for batch in batches:
             if batch.num_rows:
                 symbols, first = sequences(batch.column(0))
-                found = np.concatenate([x.ravel() for x in expected_counts(*model.value, symbols, first)])
+                found = np.concatenate([x.ravel() for x in expected_counts(model.value, symbols, first)])
                 total = found if total is None else total + found
         if total is not None:
             cells = np.flatnonzero(total)
@@ -226,9 +272,8 @@ def train(symbols: DataFrame, unigram: np.ndarray, states: int, iterations: int,
     moves = np.full((states, states), 0.1 / max(states - 1, 1))
     np.fill_diagonal(moves, 0.9)
     model = HiddenMarkov(np.full(states, 1 / states), moves / moves.sum(axis=1, keepdims=True), tilted / tilted.sum(axis=1, keepdims=True))
-    usual = model.start
     for _ in range(iterations):
-        shared = context.broadcast((model, usual))
+        shared = context.broadcast(model)
         cells = symbols.mapInArrow(summed_counts(shared), "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
         rows = cells.toArrow()
         total = np.zeros(states * (1 + states + SYMBOLS))
@@ -236,7 +281,6 @@ def train(symbols: DataFrame, unigram: np.ndarray, states: int, iterations: int,
         start, moves, emitted = np.split(total, [states, states * (1 + states)])
         start, moves = start + 0.1, moves.reshape(states, states) + 0.1
         emitted = emitted.reshape(states, SYMBOLS)
-        usual = (emitted.sum(axis=1) + 0.1) / (emitted.sum() + 0.1 * states)
         emitted = emitted + 10 * unigram
         model = HiddenMarkov(
             start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emitted / emitted.sum(axis=1, keepdims=True)

@@ -58,10 +58,12 @@ def test_forward_recursion_sums_over_all_paths(small_model):
         assert value == pytest.approx(math.log10(total))
 
 
-def test_expected_counts_match_all_paths(small_model):
+@pytest.mark.parametrize("segment", [128, 2])
+def test_expected_counts_match_all_paths(small_model, monkeypatch, segment):
+    monkeypatch.setattr(markov_model, "SEGMENT", segment)
     texts = [[3, 5, 3, 9], [7], [1, 1, 2, 8, 4]]
     first = np.cumsum([0, *map(len, texts)])
-    start, moves, emitted = expected_counts(small_model, small_model.start, np.concatenate(texts), first)
+    start, moves, emitted = expected_counts(small_model, np.concatenate(texts), first)
     expected = np.zeros(2), np.zeros((2, 2)), np.zeros((2, markov_model.SYMBOLS))
     for seen in texts:
         paths = {p: path_probability(small_model, seen, p) for p in itertools.product((0, 1), repeat=len(seen))}
@@ -76,6 +78,14 @@ def test_expected_counts_match_all_paths(small_model):
         np.testing.assert_allclose(a, b)
 
 
+def test_long_texts_count_as_if_uncut(small_model, monkeypatch):
+    symbols = np.random.default_rng(5).integers(0, 40, 3100)
+    cut = expected_counts(small_model, symbols, np.array([0, 1000, 1100, 3100]))
+    monkeypatch.setattr(markov_model, "SEGMENT", 5000)
+    for a, b in zip(cut, expected_counts(small_model, symbols, np.array([0, 1000, 1100, 3100])), strict=True):
+        np.testing.assert_allclose(a, b)
+
+
 @pytest.mark.parametrize("frequent", [markov_model.FREQUENT_WORDS, 20])
 def test_word_frequency_score_and_gain(spark, monkeypatch, frequent):
     monkeypatch.setattr(markov_model, "FREQUENT_WORDS", frequent)
