@@ -60,7 +60,9 @@ def number_within_groups(
         "_first_pos",
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
     )
-    joined = local.join(offsets, ["_part", group])
+    # A NULL group is numbered like any other.
+    same = (F.col("l._part") == F.col("o._part")) & F.col(f"l.{group}").eqNullSafe(F.col(f"o.{group}"))
+    joined = local.alias("l").join(offsets.alias("o"), same).select("l.*", "o._first_pos", "o._offset")
     return joined.withColumn(
         name, (F.col("_offset") + F.col("_pos") - F.col("_first_pos") + 1).cast("bigint")
     ).drop("_part", "_pos", "_first_pos", "_offset")

@@ -12,7 +12,7 @@
   the organization that performed them.
 
 None of these sorts a patient's whole history inside one task: the next stay
-comes from skew-safe numbering, the latest reading from a map-side
+is looked for among those of the same weeks, the latest reading from a map-side
 maximum, and procedures are reduced per encounter before they meet the
 encounter table.
 """
@@ -31,7 +31,6 @@ from carestar.functions.parsing import (
     parse_date,
     rounded_quotient,
 )
-from carestar.operators.sequencing import number_within_groups
 from carestar.plans.marts import (
     ELEVATED_BP_THRESHOLDS,
     first_hypertension_diagnosis,
@@ -71,39 +70,36 @@ def inpatient_stays(encounters: DataFrame) -> DataFrame:
 
 
 def stays_with_next_admission(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
-    """Every inpatient stay with the patient's next inpatient stay (its key and
-    admission) and a ``readmitted`` flag (next admission between the discharge
-    and ``days`` days later; a stay that overlaps the first is no readmission).
-
-    Stays are numbered per patient in (admission, encounter key) order by
-    :func:`number_within_groups`, which spreads a patient with very many stays
-    over several tasks; the next stay is then an equi-join on
-    (patient, number + 1), which a hot patient cannot skew either.
+    """Every inpatient stay with the patient's next one after it (its key and admission), if that
+    began between the discharge and ``days`` days later, and a ``readmitted`` flag.
+
+    A stay that began before the discharge overlaps the first and is passed over: the one after it may
+    still be a readmission.  Stays meet by patient and period of ``days`` days, so a patient with very many
+    stays is spread over many groups.
     """
-    stays = number_within_groups(
-        inpatient_stays(encounters),
-        "patient_key",
-        [F.col("admitted").asc(), F.col("encounter_key").asc_nulls_last()],
+    stays = inpatient_stays(encounters)
+    day = lambda time: F.floor(F.datediff(F.to_date(time), F.lit("1970-01-01").cast("date")) / days)
+    leaving = stays.select(
+        "encounter_key", "patient_key", "admitted", "discharged",
+        F.explode(F.array(day("discharged"), day("discharged") + 1)).alias("period"),
     )
-    following = stays.select(
-        "patient_key",
-        (F.col("seq") - 1).alias("seq"),
-        F.col("encounter_key").alias("next_encounter_key"),
-        F.col("admitted").alias("next_admitted"),
+    coming = stays.select(
+        "patient_key", day("admitted").alias("period"),
+        F.struct(F.col("admitted").alias("at"), F.col("encounter_key").alias("key")).alias("next"),
     )
     window_end = F.col("discharged") + F.expr(f"INTERVAL {int(days)} DAYS")
-    return stays.join(following, ["patient_key", "seq"], "left").select(
-        "encounter_key",
-        "patient_key",
-        "provider_key",
-        "payer_key",
-        "admitted",
-        "discharged",
-        "next_encounter_key",
-        "next_admitted",
-        F.coalesce(F.col("next_admitted").between(F.col("discharged"), window_end), F.lit(False)).alias(
-            "readmitted"
-        ),
+    following = (
+        leaving.join(coming, ["patient_key", "period"])
+        .where(F.col("next.at").between(F.col("discharged"), window_end))
+        .where(F.col("next") > F.struct(F.col("admitted").alias("at"), F.col("encounter_key").alias("key")))
+        .groupBy("encounter_key")
+        .agg(F.min("next").alias("next"))
+    )
+    return stays.join(following, "encounter_key", "left").select(
+        *stays.columns,
+        F.col("next.key").alias("next_encounter_key"),
+        F.col("next.at").alias("next_admitted"),
+        F.col("next").isNotNull().alias("readmitted"),
     )
 
 
@@ -149,7 +145,7 @@ def readmission_reasons(
     carry it and their patients.
 
     A readmitting stay is the next inpatient stay that followed a discharge
-    within ``days`` days.  ``diagnoses`` must carry hashed encounter links
+    within ``days`` days; it counts once, also if it followed two overlapping stays.  ``diagnoses`` must carry hashed encounter links
     (``conform_keys=True``) so they join to the encounter key.  A code counts
     once per readmission however often it was recorded there; readmissions
     without a recorded diagnosis are reported under a NULL code.
@@ -158,6 +154,7 @@ def readmission_reasons(
         stays_with_next_admission(encounters, days)
         .where("readmitted")
         .select(F.col("next_encounter_key").alias("encounter_key"), "patient_key")
+        .distinct()
     )
     codes = diagnoses.where(F.col("encounter_key").isNotNull()).select(
         "encounter_key", "condition_code"

@@ -14,7 +14,10 @@ stays AS (
     FROM fact_encounters
     WHERE lower(trim(encounter_class)) = 'inpatient' AND patient_key IS NOT NULL AND admitted IS NOT NULL),
 with_next AS (
-    SELECT *, lead(admitted) OVER (PARTITION BY patient_key ORDER BY admitted, encounter_key) AS next_admitted FROM stays),
+    SELECT s.*, n.admitted AS next_admitted, n.encounter_key AS next_encounter_key
+    FROM stays s LEFT JOIN stays n
+      ON n.patient_key = s.patient_key AND n.admitted >= s.discharged AND (n.admitted, n.encounter_key) > (s.admitted, s.encounter_key)
+    QUALIFY row_number() OVER (PARTITION BY s.encounter_key ORDER BY n.admitted, n.encounter_key) = 1),
 per_group AS (
     SELECT provider_key, payer_key, count(*) AS index_stays,
            count(*) FILTER (WHERE next_admitted BETWEEN discharged AND discharged + INTERVAL 30 DAY) AS readmissions_30d

@@ -53,6 +53,7 @@ def test_number_within_groups_matches_sort(spark):
     random.seed(7)
     rows = [("hot", random.randint(0, 50), random.choice("abc")) for _ in range(400)]
     rows += [(f"g{i % 7}", random.randint(0, 50) if i % 5 else None, "x") for i in range(60)]
+    rows += [(None, i % 9, "x") for i in range(30)]
     df = spark.createDataFrame(rows, "g string, t int, c string")
     got = number_within_groups(
         df, "g", [F.col("t").asc_nulls_last(), F.col("c").asc_nulls_last()], partitions=6
@@ -60,6 +61,7 @@ def test_number_within_groups_matches_sort(spark):
     by_group = {}
     for r in got:
         by_group.setdefault(r.g, []).append(r)
+    assert len(got) == len(rows)
     for g, members in by_group.items():
         members.sort(key=lambda r: r.seq)
         assert [r.seq for r in members] == list(range(1, len(members) + 1))

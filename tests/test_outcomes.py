@@ -47,6 +47,13 @@ def test_next_admission_and_thirty_day_bound(spark):
         # no start time: left out
         {"id": "s8", "patient": "pc", "provider": "d2", "payer": "y1", "encounterclass": "inpatient",
          "start": "", "stop": "2022-04-01T10:00:00Z"},
+        # a stay within another one is passed over: the next stay readmits both
+        {"id": "s9", "patient": "pd", "provider": "d3", "payer": "y1", "encounterclass": "inpatient",
+         "start": "2022-05-01T10:00:00Z", "stop": "2022-05-20T10:00:00Z"},
+        {"id": "s10", "patient": "pd", "provider": "d3", "payer": "y1", "encounterclass": "inpatient",
+         "start": "2022-05-03T10:00:00Z", "stop": "2022-05-04T10:00:00Z"},
+        {"id": "s11", "patient": "pd", "provider": "d3", "payer": "y1", "encounterclass": "inpatient",
+         "start": "2022-06-01T10:00:00Z", "stop": "2022-06-02T10:00:00Z"},
     ])
     facts = star.fact_encounters(enc)
     flags = {
@@ -57,6 +64,7 @@ def test_next_admission_and_thirty_day_bound(spark):
         key("s1"): True, key("s2"): False, key("s3"): False,
         key("s4"): False, key("s5"): False,
         key("s6"): True, key("s7"): False,
+        key("s9"): True, key("s10"): True, key("s11"): False,
     }
     providers = star.dim_providers(raw(spark, "providers", [{"id": "d1", "name": "One"}]))
     payers = star.dim_payers(raw(spark, "payers", [{"id": "y1", "name": "Plan"}]))
@@ -64,14 +72,14 @@ def test_next_admission_and_thirty_day_bound(spark):
         (r.provider_key, r.payer_key): r
         for r in outcomes.encounter_readmissions(providers, payers, facts).collect()
     }
-    assert set(rows) == {(key("d1"), key("y1")), (key("d2"), None), (key("d2"), key("y1"))}
+    assert set(rows) == {(key("d1"), key("y1")), (key("d2"), None), (key("d2"), key("y1")), (key("d3"), key("y1"))}
     d1 = rows[(key("d1"), key("y1"))]
     assert (d1.provider_name, d1.payer_name, d1.index_stays, d1.readmissions_30d) == ("One", "Plan", 3, 1)
     assert d1.readmission_rate_pct == D("33.33")
     d2 = rows[(key("d2"), key("y1"))]
     assert (d2.provider_name, d2.index_stays, d2.readmissions_30d) == (None, 2, 1)
     assert d2.readmission_rate_pct == D("50.00")
-    # readmitting stays are s2 (after s1) and s7 (after s6); s3 is not one
+    # readmitting stays are s2 (after s1), s7 (after s6) and s11 (after s9 and s10); s3 is not one
     diagnoses = star.diagnosis_rows(raw(spark, "conditions", [
         {"patient": "pa", "encounter": "s2", "code": "A", "start": "2020-02-04"},
         {"patient": "pa", "encounter": "s2", "code": "A", "start": "2020-02-04"},
@@ -83,7 +91,7 @@ def test_next_admission_and_thirty_day_bound(spark):
         r.condition_code: (r.readmissions, r.patients)
         for r in outcomes.readmission_reasons(facts, diagnoses).collect()
     }
-    assert reasons == {"A": (1, 1), "B": (1, 1), None: (1, 1)}
+    assert reasons == {"A": (1, 1), "B": (1, 1), None: (2, 2)}
 
 
 def test_hypertension_control_per_diagnosis_year(spark):
@@ -249,7 +257,7 @@ def test_therapy_gaps_are_covered_by_long_and_open_prescriptions(spark):
     ]
 
 
-def test_an_overlapping_stay_is_no_readmission(spark):
+def test_an_overlapping_stay_is_passed_over(spark):
     def stay(name, start, stop):
         return {"id": name, "patient": "p", "encounterclass": "inpatient", "start": f"{start}T08:00:00Z", "stop": f"{stop}T08:00:00Z"}
 
@@ -259,4 +267,4 @@ def test_an_overlapping_stay_is_no_readmission(spark):
         stay("c", "2020-01-20", "2020-01-21"),
     ]))
     stays = {r.encounter_key: r.readmitted for r in outcomes.stays_with_next_admission(encounters).collect()}
-    assert stays == {key("a"): False, key("b"): True, key("c"): False}
+    assert stays == {key("a"): True, key("b"): True, key("c"): False}
