@@ -46,8 +46,9 @@ def screen(
     needs ``patient_key, allergy_description, allergy_start_date``.
     ``allergy_recorded_by`` is the date condition between the two (for
     example ``allergy_start_date <= prescription_start_date``).  Allergies
-    are reduced to distinct (patient, description, start, allergen) rows
-    before the patient equi-join; the word test runs as a join residual.
+    are reduced to distinct (patient, description, start, allergen) rows.  They
+    meet the prescriptions by patient and word: an allergen by its first word, a drug
+    by every word of its name.  So only pairs that share a word are tested in full.
     """
     named = (
         allergies.select(
@@ -58,10 +59,14 @@ def screen(
         )
         .where(F.col("allergen").isNotNull() & F.col("allergy_start_date").isNotNull())
         .distinct()
+        .withColumn("_first_word", F.split("allergen", " ")[0])
     )
+    words = F.array_distinct(F.split(F.lower("medication_name"), " "))
+    worded = prescriptions.withColumn("_word", F.explode(words))
     cond = [
-        prescriptions["patient_key"] == named["patient_key"],
+        worded["patient_key"] == named["patient_key"],
+        worded["_word"] == named["_first_word"],
         allergy_recorded_by,
-        names_allergen(prescriptions["medication_name"], named["allergen"]),
+        names_allergen(worded["medication_name"], named["allergen"]),
     ]
-    return prescriptions.join(named, cond).drop(named["patient_key"])
+    return worded.join(named, cond).drop(named["patient_key"]).drop("_word", "_first_word")

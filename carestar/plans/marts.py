@@ -28,6 +28,8 @@ HIGH_RISK = "HIGH RISK: Adverse Drug Event Flag"
 LOW_RISK = "LOW RISK: Standard Prescription"
 NO_ALLERGY = "No Documented Allergy"
 UNASSIGNED = "Unassigned"
+# From so many distinct prescriptions on, a patient's are dealt to several tasks.
+PATIENT_ROWS_PER_TASK = 100_000
 
 # Patient-dimension columns the cohort and alert marts show.
 MART_PATIENT_COLUMNS = ("patient_key", "first_name", "last_name", "current_or_death_age", "gender")
@@ -171,7 +173,7 @@ def hypertension_cohort_progression(
 
 
 def medication_allergy_safety_alerts(
-    patients: DataFrame, prescriptions: DataFrame, allergies: DataFrame
+    patients: DataFrame, prescriptions: DataFrame, allergies: DataFrame, rows_per_task: int = PATIENT_ROWS_PER_TASK
 ) -> DataFrame:
     """Every prescription of a known patient paired with each of their allergies.
 
@@ -180,10 +182,14 @@ def medication_allergy_safety_alerts(
     NULL description, or no allergy at all, reads as low risk.  Both inputs are
     made distinct on the projected columns before the fan-out join, so the
     join emits each output row once and no final de-duplication is needed.
+
+    The prescriptions of a patient with more than ``rows_per_task`` of them are
+    dealt to several parts, each of which meets a copy of the patient's allergies,
+    so that one patient never fills one task.
     """
     rx = prescriptions.select(
         "patient_key", "medication_name", "prescription_start_date"
-    ).distinct()
+    ).where(F.col("patient_key").isNotNull()).distinct()
     people = patients.select(
         "patient_key",
         "first_name",
@@ -192,10 +198,24 @@ def medication_allergy_safety_alerts(
         "gender",
     )
     allergy = allergies.select("patient_key", "allergy_description").distinct()
+    parts = (
+        rx.groupBy("patient_key")
+        .agg(F.ceil(F.count(F.lit(1)) / rows_per_task).cast("int").alias("parts"))
+        .where(F.col("parts") > 1)
+    )
+    part_count = F.coalesce("parts", F.lit(1))
+    dealt = rx.join(parts, "patient_key", "left").withColumn(
+        "part", F.pmod(F.xxhash64("medication_name", "prescription_start_date"), part_count).cast("int")
+    )
+    about = (
+        people.join(allergy, "patient_key", "left")
+        .join(parts, "patient_key", "left")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), part_count - 1)))
+        .drop("parts")
+    )
     described = F.col("allergy_description").isNotNull()
     return (
-        rx.join(people, "patient_key")
-        .join(allergy, "patient_key", "left")
+        dealt.join(about, ["patient_key", "part"])
         .select(
             "patient_key",
             "first_name",

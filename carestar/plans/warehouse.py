@@ -29,6 +29,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.operators.components import delete
 from carestar.plans import marts, quality, star
 from carestar.plans.star import BUILDERS
 from carestar.schemas import (
@@ -152,6 +153,10 @@ class Warehouse:
         the rows returned are what was stored, even if a task is recomputed.
         A bucketed table gets one file per bucket.
         """
+        return self._append_new(table, batch)[0]
+
+    def _append_new(self, table: str, batch: DataFrame) -> tuple[DataFrame, str]:
+        """The rows appended, and the load folder that they are read from."""
         key = primary_key(table)
         cols = STAR_SCHEMAS[table].fieldNames()
         guarded = F.when(
@@ -169,7 +174,7 @@ class Warehouse:
         buckets = self.bucket_count(table)
         rows = added.repartition(buckets, key) if buckets else added
         rows.write.insertInto(self.table_name(table))
-        return added
+        return added, load
 
     def upsert(self, table: str, batch: DataFrame) -> None:
         """Replace stored rows by the batch's rows of the same key, insert the rest.
@@ -217,24 +222,26 @@ class Warehouse:
         loaded at once as concurrent Spark jobs (a small dimension then does
         not hold the cluster idle while a large fact waits).  Meanwhile the
         source rows that cannot be used as they are go to the quarantine table.
-        Afterwards the keys of the loaded tables are checked.  Returns the
-        number of rows appended per table; the first failure is raised.
+        The keys of the appended rows are checked: stored keys were unique before, and
+        none of them was appended again.  Returns the number of rows appended per
+        table; the first failure is raised.
         """
         self.create()
         tables = list(tables)
 
         def load(table: str) -> int:
-            return self.insert_if_absent(table, self.build(table, exports)).count()
+            added, folder = self._append_new(table, self.build(table, exports))
+            check = quality.primary_key_check({table: added}).first()
+            if check.null_keys or check.repeated_keys:
+                raise ValueError(f"star load stored NULL or repeated keys in {table}")
+            delete(self.spark, folder)
+            return check.rows
 
         workers = max(1, min(concurrent_tables, len(tables))) + 1
         with ThreadPoolExecutor(max_workers=workers, thread_name_prefix="star-load") as pool:
             quarantined = pool.submit(self.store_quarantine, exports)
             counts = list(pool.map(load, tables))
             quarantined.result()
-        check = quality.primary_key_check({t: self.table(t) for t in tables}).collect()
-        bad = [r.table_name for r in check if r.null_keys or r.repeated_keys]
-        if bad:
-            raise ValueError(f"star load stored NULL or repeated keys in {', '.join(bad)}")
         return dict(zip(tables, counts))
 
     def load_star_strictly(self, exports: Mapping[str, DataFrame]) -> DataFrame:

@@ -129,10 +129,11 @@ def test_same_day_variant(spark, case):
     assert got["p2"].days_to_diagnosis == 0
 
 
-def test_safety_alerts(spark, case):
+@pytest.mark.parametrize("rows_per_task", [marts.PATIENT_ROWS_PER_TASK, 1])
+def test_safety_alerts(spark, case, rows_per_task):
     c = case
     rows = marts.medication_allergy_safety_alerts(
-        c["patients"], c["prescriptions"], c["allergies"]
+        c["patients"], c["prescriptions"], c["allergies"], rows_per_task
     ).collect()
     names = {key(spark, p): p for p in ["p1", "p2", "p4"]}
     got = sorted(
