@@ -29,6 +29,8 @@ from carestar.plans.marts import (
     MART_PATIENT_COLUMNS,
     PAYER_MART_COLUMNS,
 )
+from carestar.plans.nightly import apply_exports
+from carestar.plans.releases import publish_marts
 from carestar.plans.warehouse import MART_NAMES, Warehouse, view_name
 from carestar.schemas import (
     EVENT_FACTS,
@@ -699,11 +701,11 @@ def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_analytics_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the star, publish the four marts as ``vw_*`` tables and count them
+    """Load the star, publish the four marts as ``vw_*`` views and count them
     from a new session."""
     wh = new_warehouse(spark, "publish")
     wh.load_star(ordered_exports(spark, source_dir))
-    wh.publish()
+    publish_marts(wh)
     reader = spark.newSession()
     rows = [
         (view_name(m), reader.table(wh.table_name(view_name(m))).count()) for m in MART_NAMES
@@ -711,6 +713,12 @@ def publish_analytics_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "mart_name string, rows bigint")
 
 
+def nightly_updates(wh: Warehouse, nights: list[dict[str, DataFrame]]) -> DataFrame:
+    """Apply several nights' exports in turn; ``night, mart_name, rows, rows_new, rows_gone`` per night and mart."""
+    changes = [apply_exports(wh, exports).select(F.lit(n).alias("night"), "*") for n, exports in enumerate(nights, 1)]
+    return reduce(DataFrame.unionByName, changes)
+
+
 def refresh_warehouse_from_csv(spark: SparkSession, csv_dir: str, wh: Warehouse) -> DataFrame:
     """The warehouse entry point: land CSV exports, load the star, publish the marts.
 
@@ -722,10 +730,10 @@ def refresh_warehouse_from_csv(spark: SparkSession, csv_dir: str, wh: Warehouse)
         check_header(spark, f"{csv_dir}/{t}.csv", t)
     staged = wh.stage({t: read_csv_export(spark, f"{csv_dir}/{t}.csv", t) for t in EXPORTS})
     wh.load_star({t: wh.staged(t) for t in EXPORTS if t != "procedures"})
-    published = wh.publish()
+    publish_marts(wh)
     rows = [("staging", name, n) for name, n in staged.items()]
     rows += [("star", t, wh.rows(t)) for t in STAR_TABLES]
-    rows += [("mart", name, n) for name, n in published.items()]
+    rows += [("mart", view_name(m), wh.rows(view_name(m))) for m in MART_NAMES]
     return spark.createDataFrame(rows, "layer string, object_name string, rows bigint")
 
 

@@ -78,3 +78,15 @@ def with_row_keys(
     columns = list(columns or df.columns)
     out = number_copies(df, columns).withColumn(key_name, content_key(columns))
     return out if keep_occurrence else out.drop(OCCURRENCE)
+
+
+def content_digest(df: DataFrame, columns: Sequence[str] | None = None) -> str:
+    """Digest of a table's rows: equal for the same rows in any order, repeats counted.
+
+    Every row's SHA-256 is cut into eight numbers, and each is summed over all rows: one small
+    partial sum per task, no shuffle of rows.
+    """
+    digits = F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in columns or df.columns])), 256)
+    numbers = [F.conv(F.substring(digits, start, 8), 16, 10).cast("decimal(20,0)") for start in range(1, 65, 8)]
+    sums = df.agg(F.count(F.lit(1)), *[F.coalesce(F.sum(n), F.lit(0)) for n in numbers]).first()
+    return "-".join(str(int(n)) for n in sums)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions.parsing import WIDE_MONEY, cents, duration_micros, rounded_quotient
@@ -269,22 +269,20 @@ def high_risk_alert_counts(
 # ---------------------------------------------------------------- M3
 
 
-def encounter_measures(encounters: DataFrame, *keys: str) -> DataFrame:
-    """Visits, distinct patients, exact mean minutes and billed revenue per group.
-
-    The mean is a ratio of exact integers (microseconds over visits with both
-    timestamps), rounded half away from zero; Spark's decimal ``avg`` would
-    round to six places first.
-    """
+def encounter_sums() -> list[Column]:
+    """Visits, exact visit time and revenue as aggregates that can be added up over batches."""
     micros = duration_micros("encounter_start_timestamp", "encounter_end_timestamp")
-    grouped = encounters.groupBy(*keys).agg(
+    return [
         F.count("encounter_key").alias("total_encounters"),
-        F.count_distinct("patient_key").alias("unique_patients_treated"),
         F.sum(micros.cast("decimal(38,0)")).alias("_micros"),
         (F.count(micros).cast("decimal(20,0)") * F.lit(60_000_000)).alias("_micros_per_minute"),
         F.sum("total_claim_cost").alias("_revenue"),
-    )
-    return grouped.select(
+    ]
+
+
+def measures_from_sums(sums: DataFrame, *keys: str) -> DataFrame:
+    """Finish the measures of :func:`encounter_measures`; ``sums`` also counts the distinct patients."""
+    return sums.select(
         *keys,
         "total_encounters",
         "unique_patients_treated",
@@ -293,6 +291,17 @@ def encounter_measures(encounters: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def encounter_measures(encounters: DataFrame, *keys: str) -> DataFrame:
+    """Visits, distinct patients, exact mean minutes and billed revenue per group.
+
+    The mean is a ratio of exact integers (microseconds over visits with both
+    timestamps), rounded half away from zero; Spark's decimal ``avg`` would
+    round to six places first.
+    """
+    patients = F.count_distinct("patient_key").alias("unique_patients_treated")
+    return measures_from_sums(encounters.groupBy(*keys).agg(patients, *encounter_sums()), *keys)
+
+
 def provider_utilization_performance(providers: DataFrame, encounters: DataFrame) -> DataFrame:
     """Per provider and raw encounter class: visits, patients, minutes, revenue.
 
@@ -305,6 +314,11 @@ def provider_utilization_performance(providers: DataFrame, encounters: DataFrame
     measures = encounter_measures(
         encounters.where(F.col("provider_key").isNotNull()), "provider_key", "encounter_class"
     )
+    return provider_utilization_from_measures(providers, measures)
+
+
+def provider_utilization_from_measures(providers: DataFrame, measures: DataFrame) -> DataFrame:
+    """Finish the provider mart from the measures of each provider and encounter class."""
     return (
         providers.select("provider_key", "provider_name", "specialty")
         .join(measures, "provider_key", "left")

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -63,6 +63,13 @@ class NullKeyError(ValueError):
 
 NULL_KEY_MARK = "carestar: NULL primary key in"
 
+
+def exported_events(table: str, export: DataFrame, export_id: str) -> DataFrame:
+    """Rows of an event fact whose keys belong to one export."""
+    key = primary_key(table)
+    return BUILDERS[table](export).withColumn(key, F.md5(F.concat_ws("/", F.lit(export_id), F.col(key))))
+
+
 # Star tables stored bucketed by their key: the facts, which grow largest.  A
 # load's anti-join against the stored keys then shuffles only the new batch,
 # and the key check reads each bucket where it lies.
@@ -153,10 +160,13 @@ class Warehouse:
         the rows returned are what was stored, even if a task is recomputed.
         A bucketed table gets one file per bucket.
         """
-        return self._append_new(table, batch)[0]
+        return self.append_new(table, batch)[0]
 
-    def _append_new(self, table: str, batch: DataFrame) -> tuple[DataFrame, str]:
-        """The rows appended, and the load folder that they are read from."""
+    def append_new(self, table: str, batch: DataFrame, unseen: bool = False) -> tuple[DataFrame, str]:
+        """The rows appended, and the load folder that they are read from.
+
+        ``unseen`` promises that no key of the batch is stored; the stored keys are then not read.
+        """
         key = primary_key(table)
         cols = STAR_SCHEMAS[table].fieldNames()
         guarded = F.when(
@@ -165,7 +175,8 @@ class Warehouse:
         batch = batch.select(*[guarded.alias(c) if c == key else F.col(c) for c in cols])
         load = f"{self.root}/loads/{table}-{uuid.uuid4().hex[:12]}"
         try:
-            batch.join(self.table(table).select(key), key, "left_anti").select(*cols).write.parquet(load)
+            new = batch if unseen else batch.join(self.table(table).select(key), key, "left_anti")
+            new.select(*cols).write.parquet(load)
         except Exception as exc:
             if NULL_KEY_MARK in str(exc):
                 raise NullKeyError(f"{table}: batch has rows without {key}") from exc
@@ -230,7 +241,7 @@ class Warehouse:
         tables = list(tables)
 
         def load(table: str) -> int:
-            added, folder = self._append_new(table, self.build(table, exports))
+            added, folder = self.append_new(table, self.build(table, exports))
             check = quality.primary_key_check({table: added}).first()
             if check.null_keys or check.repeated_keys:
                 raise ValueError(f"star load stored NULL or repeated keys in {table}")
@@ -269,9 +280,7 @@ class Warehouse:
         The row keys include ``export_id``: a row that equals one of another export
         is an event of its own, while a delivery that arrives again adds nothing.
         """
-        key = primary_key(table)
-        own = F.md5(F.concat_ws("/", F.lit(export_id), F.col(key)))
-        return self.insert_if_absent(table, BUILDERS[table](export).withColumn(key, own))
+        return self.insert_if_absent(table, exported_events(table, export, export_id))
 
     def store_quarantine(self, exports: Mapping[str, DataFrame]) -> DataFrame:
         """Write the source rows the star cannot use as they are to the ``quarantine`` table."""
@@ -293,9 +302,9 @@ class Warehouse:
 
     # ------------------------------------------------------------ marts
 
-    def mart(self, name: str) -> DataFrame:
-        """A mart computed from the stored star."""
-        t = self.table
+    def mart(self, name: str, table: Callable[[str], DataFrame] | None = None) -> DataFrame:
+        """A mart computed from the stored star, or from what ``table`` returns for each star table."""
+        t = table or self.table
         if name == "hypertension_cohort_progression":
             return marts.hypertension_cohort_progression(
                 t("dim_patients"), t("fact_diagnoses"), t("fact_lab_results"),
@@ -311,78 +320,5 @@ class Warehouse:
             return marts.payer_claim_leakage(t("dim_payers"), t("fact_encounters"))
         raise KeyError(name)
 
-    def publish(self, names: Iterable[str] = MART_NAMES) -> dict[str, int]:
-        """Replace each mart's published table ``vw_<mart>``; return row counts."""
-        counts = {}
-        for name in names:
-            target = self.table_name(view_name(name))
-            self.mart(name).write.mode("overwrite").format("parquet").saveAsTable(target)
-            counts[view_name(name)] = self.spark.table(target).count()
-        return counts
-
 
 __all__ = ["Warehouse", "MART_NAMES", "DIMENSIONS", "EVENT_FACTS", "EXPORTS", "view_name"]
-
-
-# ---------------------------------------------------------------- incremental payer mart
-
-PAYER_MEASURES = "payer_measures"
-
-
-def store_payer_mart(wh: Warehouse) -> None:
-    """Store the payer mart's additive measures and publish the mart from them."""
-    measures = marts.payer_measures(wh.table("fact_encounters"))
-    measures.write.mode("overwrite").format("parquet").saveAsTable(wh.table_name(PAYER_MEASURES))
-    _publish_payer_mart(wh)
-
-
-def refresh_payer_mart(wh: Warehouse, new_encounters: DataFrame) -> None:
-    """Fold the measures of newly inserted encounters into the stored payer measures.
-
-    Only the new rows are aggregated; per payer the stored and new counts and
-    sums are added (NULL-aware), and the mart is republished from the result.
-    Because loads never update stored encounters, this equals a full
-    recomputation over the merged fact.
-
-    A run that stopped between its insert and its refresh leaves encounters that no
-    later batch holds.  The claim counts then disagree with the fact, and the
-    measures are computed from the whole fact instead.
-    """
-    delta = marts.payer_measures(new_encounters)
-    stored = wh.table(PAYER_MEASURES)
-    sums = ("gross_billed_amount", "total_insurance_payout", "total_patient_out_of_pocket")
-    counts = ("total_claims", "out_of_pocket_visits")
-    d = delta.select("payer_key", *[F.col(c).alias(f"_d_{c}") for c in sums + counts])
-    merged = stored.join(d, "payer_key", "full").select(
-        "payer_key",
-        *[
-            (F.coalesce(c, F.lit(0)) + F.coalesce(f"_d_{c}", F.lit(0))).alias(c)
-            for c in counts
-        ],
-        *[
-            F.when(
-                F.col(c).isNull() & F.col(f"_d_{c}").isNull(), F.lit(None)
-            ).otherwise(F.coalesce(c, F.lit(0)) + F.coalesce(f"_d_{c}", F.lit(0)))
-            .cast("decimal(22,2)")
-            .alias(c)
-            for c in sums
-        ],
-    )
-    claims = F.coalesce(F.sum("total_claims"), F.lit(0))
-    folded = stored.agg(claims).first()[0] + delta.agg(claims).first()[0]
-    if folded != wh.table("fact_encounters").where("payer_key is not null").count():
-        merged = marts.payer_measures(wh.table("fact_encounters"))
-    location = f"{wh.root}/{wh.star_db}.db/{PAYER_MEASURES}__{uuid.uuid4().hex[:12]}"
-    merged.write.parquet(location)
-    wh.spark.sql(f"ALTER TABLE {wh.table_name(PAYER_MEASURES)} SET LOCATION '{location}'")
-    wh.spark.catalog.refreshTable(wh.table_name(PAYER_MEASURES))
-    _publish_payer_mart(wh)
-
-
-def _publish_payer_mart(wh: Warehouse) -> None:
-    mart = marts.payer_leakage_from_measures(wh.table("dim_payers"), wh.table(PAYER_MEASURES))
-    location = f"{wh.root}/{wh.star_db}.db/vw_payer_claim_leakage__{uuid.uuid4().hex[:12]}"
-    mart.write.parquet(location)
-    target = wh.table_name(view_name("payer_claim_leakage"))
-    wh.spark.sql(f"DROP TABLE IF EXISTS {target}")
-    wh.spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{location}'")

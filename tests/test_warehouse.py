@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from carestar import jobs
 from carestar.plans import star
-from carestar.plans.warehouse import NullKeyError, Warehouse, refresh_payer_mart, store_payer_mart, view_name
+from carestar.plans.releases import publish_marts
+from carestar.plans.warehouse import NullKeyError, Warehouse, view_name
 from carestar.sources.csv_landing import HeaderMismatch, read_csv_export
 from tests.conftest import data_dir
 from tests.helpers import raw
@@ -149,9 +150,9 @@ def test_payer_mart_recovers_encounters_of_a_stopped_refresh(spark, wh):
 
     wh.insert_if_absent("dim_payers", star.dim_payers(raw(spark, "payers", [{"id": "x", "name": "X"}])))
     wh.insert_if_absent("fact_encounters", batch("1"))
-    store_payer_mart(wh)
-    refresh_payer_mart(wh, wh.insert_if_absent("fact_encounters", batch("1", "2")))
+    publish_marts(wh)
+    publish_marts(wh, {"fact_encounters": wh.insert_if_absent("fact_encounters", batch("1", "2"))})
     assert published() == [(2, 20)]
     wh.insert_if_absent("fact_encounters", batch("3", "4"))  # the run stops here, before its refresh
-    refresh_payer_mart(wh, wh.insert_if_absent("fact_encounters", batch("3", "4")))
+    publish_marts(wh, {"fact_encounters": wh.insert_if_absent("fact_encounters", batch("3", "4"))})
     assert published() == [(4, 40)]
