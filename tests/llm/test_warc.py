@@ -5,6 +5,9 @@ from __future__ import annotations
 import base64
 import hashlib
 
+import pytest
+
+from carestar.llm import warc
 from carestar.llm.warc import read_archives, write_archives
 from carestar.session import new_run_dir
 
@@ -19,7 +22,11 @@ def archived(spark, rows, **options):
     return read_archives(spark, path).collect()
 
 
-def test_equal_payloads_are_stored_once(spark):
+@pytest.mark.parametrize("bits", [1, 1 << 16])
+def test_equal_payloads_are_stored_once(spark, monkeypatch, bits):
+    # one bit for all captures leaves every response to the join
+    monkeypatch.setattr(warc, "MOST_BITS", bits)
+    monkeypatch.setattr(warc, "BATCH_BYTES", 2000)
     payloads = ["<p>é</p>\r\n\r\nWARC/1.1\r\n", "", None, "x" * 5000, "x" * 5000, "tiny", "tiny", "x" * 5000]
     rows = archived(spark, [(i, f"http://a/{i}\r\nb", p, "v") for i, p in enumerate(payloads)], records_per_file=2)
     first = {}
