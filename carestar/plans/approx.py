@@ -1,23 +1,31 @@
 """Approximate dashboards: sketches instead of exact distinct counts and sorts.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx``
-(Greenwald-Khanna summaries) keep a fixed-size state per group that merges
-map-side, so their cost does not grow with the number of distinct values.
+HyperLogLog sketches and ``percentile_approx`` (Greenwald-Khanna summaries) keep a
+state of bounded size per group that merges map-side, so their cost does not grow
+with the number of distinct values.  The sketches per group start with a few bytes and grow
+with the group, and tasks with many groups sort them instead of holding all at once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions.parsing import duration_micros
 
-# Relative standard deviation of the distinct-count sketches.
+# Relative standard deviation of the distinct-count sketches per column.
 DISTINCT_RSD = 0.01
+# Sketches per group have up to 2**14 registers, for a relative standard deviation of 0.8%.
+SKETCH_BITS = 14
 # Percentile summary accuracy: rank error at most 1/ACCURACY of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
+def estimated_distinct(column: str) -> Column:
+    """Estimated number of distinct non-null values per group, 0 without any."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)), F.lit(0)).cast("double")
+
+
 def approx_unique_patients_per_provider(encounters: DataFrame) -> DataFrame:
     """Exact visits and estimated distinct patients per provider key."""
     return (
@@ -25,9 +33,7 @@ def approx_unique_patients_per_provider(encounters: DataFrame) -> DataFrame:
         .groupBy("provider_key")
         .agg(
             F.count(F.lit(1)).alias("encounters"),
-            F.approx_count_distinct("patient_key", DISTINCT_RSD).cast("double").alias(
-                "patients_estimate"
-            ),
+            estimated_distinct("patient_key").alias("patients_estimate"),
         )
     )
 
@@ -67,7 +73,5 @@ def approx_distinct_patients_per_condition(diagnoses: DataFrame) -> DataFrame:
     """Exact diagnosis rows and estimated distinct patients per raw condition code."""
     return diagnoses.groupBy("condition_code").agg(
         F.count(F.lit(1)).alias("diagnoses"),
-        F.approx_count_distinct("patient_key", DISTINCT_RSD).cast("double").alias(
-            "patients_estimate"
-        ),
+        estimated_distinct("patient_key").alias("patients_estimate"),
     )

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestar import jobs
+from carestar.plans import approx
 from tests.conftest import data_dir
 
 
@@ -115,3 +116,12 @@ def test_bp_value_quantiles(spark, folder):
         for q, est in ((0.5, got[key].p50), (0.9, got[key].p90)):
             lo, hi = rank_bounds(vals, q)
             assert lo <= est <= hi, (key, q)
+
+
+def test_sketches_of_many_groups_are_not_all_held_at_once(spark):
+    # made-up visits; d2 has no known patient
+    visits = spark.createDataFrame([("d1", "pa"), ("d1", "pb"), ("d1", "pa"), ("d2", None)], "provider_key string, patient_key string")
+    counted = approx.approx_unique_patients_per_provider(visits)
+    assert {tuple(r) for r in counted.collect()} == {("d1", 3, 2.0), ("d2", 1, 0.0)}
+    # This aggregate sorts the groups once a task has many; a hash aggregate would keep full sketches for all.
+    assert "ObjectHashAggregate" in counted._jdf.queryExecution().executedPlan().toString()
