@@ -31,14 +31,19 @@ def number_copies(
     """Every row of ``df`` (over ``columns``) once per copy, with its ``occurrence`` number."""
     columns = list(columns or df.columns)
     counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return numbered_from(counted, columns, 1, chunk)
 
+
+def numbered_from(counted: DataFrame, columns: list[str], start: int, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """The copies ``start``, ``start + 1``, ... of rows that ``counted`` holds once, with their number in ``_copies``."""
+    counted = counted.where(F.col("_copies") >= start)
     small = counted.where(F.col("_copies") <= chunk).select(
-        *columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias(OCCURRENCE)
+        *columns, F.explode(F.sequence(F.lit(start), F.col("_copies"))).alias(OCCURRENCE)
     )
 
     # Hot groups: first one row per chunk, spread over the cluster by an explicit
     # repartition (adaptive execution keeps its partition count), then expand.
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    parallelism = counted.sparkSession.sparkContext.defaultParallelism
     chunks = counted.where(F.col("_copies") > chunk).select(
         *columns,
         F.col("_copies"),
@@ -57,17 +62,19 @@ def number_copies(
                 )
             ).alias(OCCURRENCE)
         )
+        .where(F.col(OCCURRENCE) >= start)
     )
     return small.unionByName(large).withColumn(OCCURRENCE, F.col(OCCURRENCE).cast("bigint"))
 
 
-def content_key(columns: Sequence[str], occurrence: str = OCCURRENCE) -> Column:
+def content_key(columns: Sequence[str], occurrence: str | Column = OCCURRENCE) -> Column:
     """32-hex key of a row's values and its occurrence number.
 
     The values are serialised as a JSON array, which keeps NULL apart from
     ``''`` and keeps column positions (plain concatenation would not).
     """
-    parts = [F.col(c) for c in columns] + [F.col(occurrence).cast("string")]
+    number = F.col(occurrence) if isinstance(occurrence, str) else occurrence
+    parts = [F.col(c) for c in columns] + [number.cast("string")]
     return F.md5(F.to_json(F.array(*parts)))
 
 
@@ -80,6 +87,30 @@ def with_row_keys(
     return out if keep_occurrence else out.drop(OCCURRENCE)
 
 
+def export_key(key: Column, export_id: str | None) -> Column:
+    """``key`` made specific to one export, so that equal rows of two exports differ."""
+    return key if export_id is None else F.md5(F.concat_ws("/", F.lit(export_id), key))
+
+
+def with_placed_row_keys(df: DataFrame, key_name: str, buckets: int, export_id: str | None = None) -> DataFrame:
+    """The keys of :func:`with_row_keys`, with the rows placed by their key in ``buckets`` partitions.
+
+    The key of a first copy needs no counting, so the rows are moved once, straight to where they
+    are stored, and their copies are counted there.  Only further copies, whose keys differ, move again.
+    """
+    columns = df.columns
+    first = export_key(content_key(columns, F.lit(1)), export_id)
+    placed = df.repartition(buckets, first).withColumn(key_name, first)
+    counted = placed.groupBy(key_name, *columns).agg(F.count(F.lit(1)).alias("_copies"))
+    further = numbered_from(counted, columns, 2).withColumn(key_name, export_key(content_key(columns), export_id))
+    return counted.drop("_copies").unionByName(further.drop(OCCURRENCE).repartition(buckets, key_name))
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """16 bytes that are the same for equal rows only; NULL equals NULL but not ``''``."""
+    return F.unhex(F.md5(F.to_json(F.array(*[F.col(c) for c in columns]))))
+
+
 def content_digest(df: DataFrame, columns: Sequence[str] | None = None) -> str:
     """Digest of a table's rows: equal for the same rows in any order, repeats counted.
 

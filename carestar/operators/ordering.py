@@ -19,13 +19,17 @@ from carestar.sources.exports import ORDER_COLUMNS
 
 def _pick(df: DataFrame, key: str, order: Sequence[str], keep: Sequence[str] | None, last: bool):
     keep = [c for c in (keep or df.columns) if c not in order]
+    # The key is in every group already; a second copy would only make the shuffle larger.
+    others = [c for c in keep if c != key]
+    keyed = df.where(F.col(key).isNotNull())
+    if not others:
+        return keyed.select(key).distinct()
     agg = F.max_by if last else F.min_by
-    picked = agg(F.struct(*[F.col(c) for c in keep]), F.struct(*[F.col(c) for c in order]))
+    picked = agg(F.struct(*[F.col(c) for c in others]), F.struct(*[F.col(c) for c in order]))
     return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
+        keyed.groupBy(key)
         .agg(picked.alias("_row"))
-        .select("_row.*")
+        .select(*[F.col(c) if c == key else F.col("_row")[c].alias(c) for c in keep])
     )
 
 

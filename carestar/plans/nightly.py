@@ -14,19 +14,18 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestar.operators.components import delete
 from carestar.operators.copies import content_digest
 from carestar.plans.releases import mart_changes, publish_marts
-from carestar.plans.warehouse import Warehouse, exported_events
+from carestar.plans.warehouse import Warehouse
 from carestar.schemas import EVENT_FACTS, EXPORT_COLUMNS, STAR_SOURCE, STAR_TABLES
 
 STARTED, STORED = "started", "stored"
 
 
-def deliver_events(wh: Warehouse, table: str, export: DataFrame) -> tuple[DataFrame, str | None]:
+def deliver_events(wh: Warehouse, table: str, export: DataFrame) -> tuple[DataFrame, list[str]]:
     """Append an export to an event fact unless it was delivered before.
 
-    Returns the rows appended and the load folder that they are read from.
+    Returns the rows appended and the names of the files that hold them.
     """
     content = content_digest(export, EXPORT_COLUMNS[STAR_SOURCE[table]])
     ledger = wh.table_name(f"{table}_deliveries")
@@ -40,10 +39,10 @@ def deliver_events(wh: Warehouse, table: str, export: DataFrame) -> tuple[DataFr
 
     states = {r.state for r in wh.spark.table(ledger).where(F.col("content") == content).distinct().collect()}
     if STORED in states:
-        return wh.table(table).where(F.lit(False)), None
+        return wh.table(table).where(F.lit(False)), []
     if not states:
         note(STARTED)
-    added = wh.append_new(table, exported_events(table, export, content), unseen=not states)
+    added = wh.append_export(table, export, content, unseen=not states)
     note(STORED)
     return added
 
@@ -56,15 +55,12 @@ def apply_exports(wh: Warehouse, exports: Mapping[str, DataFrame], concurrent_ta
     """
     wh.create()
 
-    def load(table: str) -> tuple[DataFrame, str | None]:
+    def load(table: str) -> tuple[DataFrame, list[str]]:
         if table in EVENT_FACTS:
             return deliver_events(wh, table, exports[STAR_SOURCE[table]])
-        return wh.append_new(table, wh.build(table, exports))
+        return wh.append_rows_with_ids(table, exports)
 
     with ThreadPoolExecutor(max_workers=concurrent_tables, thread_name_prefix="nightly-load") as pool:
         loads = dict(zip(STAR_TABLES, pool.map(load, STAR_TABLES), strict=True))
     release = publish_marts(wh, {table: rows for table, (rows, _) in loads.items()})
-    for _, folder in loads.values():
-        if folder:
-            delete(wh.spark, folder)
     return mart_changes(wh, release)

@@ -30,7 +30,7 @@ from carestar.functions.parsing import (
     parse_date,
     parse_timestamp,
 )
-from carestar.operators.copies import with_row_keys
+from carestar.operators.copies import with_placed_row_keys, with_row_keys
 from carestar.operators.ordering import first_row_per_key, last_row_per_key
 from carestar.schemas import EXPORT_COLUMNS, STAR_SCHEMAS, primary_key
 
@@ -41,11 +41,15 @@ def _as_of(as_of: dt.date | str | None) -> Column:
     return F.lit(str(as_of)).cast("date")
 
 
-def _ordered(raw: DataFrame, keep: list[str]) -> DataFrame:
-    """Keep the needed columns; pick the first row per id when row order is known."""
+def has_row_order(raw: DataFrame) -> bool:
     from carestar.sources.exports import ORDER_COLUMNS
 
-    if all(c in raw.columns for c in ORDER_COLUMNS):
+    return all(c in raw.columns for c in ORDER_COLUMNS)
+
+
+def _ordered(raw: DataFrame, keep: list[str]) -> DataFrame:
+    """Keep the needed columns; pick the first row per id when row order is known."""
+    if has_row_order(raw):
         return first_row_per_key(raw, "id", keep=keep)
     return raw.where(F.col("id").isNotNull()).dropDuplicates(["id"]).select(*keep)
 
@@ -212,7 +216,7 @@ def encounter_rows(raw: DataFrame, columns=None) -> DataFrame:
     billed = parse_amount("total_claim_cost")
     covered = parse_amount("payer_coverage")
     exprs = {
-        "encounter_key": md5_key("id"),
+        "encounter_key": F.col("encounter_key") if "encounter_key" in raw.columns else md5_key("id"),
         "patient_key": md5_key("patient"),
         "provider_key": md5_key("provider"),
         "payer_key": md5_key("payer"),
@@ -236,7 +240,13 @@ def fact_encounters(raw: DataFrame, columns=None) -> DataFrame:
     :func:`dim_patients`.
     """
     columns = list(columns or ENCOUNTER_SOURCES)
-    return encounter_rows(_ordered(raw, _inputs(ENCOUNTER_SOURCES, columns, ENCOUNTER_INPUTS)), columns)
+    keep = _inputs(ENCOUNTER_SOURCES, columns, ENCOUNTER_INPUTS)
+    if "encounter_key" in columns and has_row_order(raw):
+        # Grouped by the stored key, the rows already lie where a table bucketed by it wants them.
+        keyed = raw.where(F.col("id").isNotNull()).withColumn("encounter_key", md5_key("id"))
+        first = first_row_per_key(keyed, "encounter_key", keep=["encounter_key", *[c for c in keep if c != "id"]])
+        return encounter_rows(first, columns)
+    return encounter_rows(_ordered(raw, keep), columns)
 
 
 # ---------------------------------------------------------------- event facts
@@ -306,6 +316,17 @@ def _keyed(table: str, raw: DataFrame, conform_keys: bool) -> DataFrame:
     return rows(with_row_keys(source, key), conform_keys, carry=(key,))
 
 
+def placed_events(table: str, raw: DataFrame, buckets: int, export_id: str | None = None) -> DataFrame:
+    """An event fact as it is stored: its rows placed by key in ``buckets`` partitions.
+
+    With ``export_id`` the keys belong to that export.
+    """
+    export, rows = EVENT_ROWS[table]
+    key = primary_key(table)
+    keyed = with_placed_row_keys(raw.select(*EXPORT_COLUMNS[export]), key, buckets, export_id)
+    return _select_star(table, rows(keyed, carry=(key,)))
+
+
 def _select_star(table: str, df: DataFrame) -> DataFrame:
     return df.select(*STAR_SCHEMAS[table].fieldNames())
 

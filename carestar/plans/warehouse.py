@@ -29,7 +29,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.operators.components import delete
 from carestar.plans import marts, quality, star
 from carestar.plans.star import BUILDERS
 from carestar.schemas import (
@@ -64,12 +63,6 @@ class NullKeyError(ValueError):
 NULL_KEY_MARK = "carestar: NULL primary key in"
 
 
-def exported_events(table: str, export: DataFrame, export_id: str) -> DataFrame:
-    """Rows of an event fact whose keys belong to one export."""
-    key = primary_key(table)
-    return BUILDERS[table](export).withColumn(key, F.md5(F.concat_ws("/", F.lit(export_id), F.col(key))))
-
-
 # Star tables stored bucketed by their key: the facts, which grow largest.  A
 # load's anti-join against the stored keys then shuffles only the new batch,
 # and the key check reads each bucket where it lies.
@@ -116,7 +109,7 @@ class Warehouse:
             )
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.table_name(table)} "
-                f"({ddl(STAR_SCHEMAS[table])}) USING parquet {bucketed}"
+                f"({ddl(STAR_SCHEMAS[table])}) USING parquet OPTIONS (compression 'zstd') {bucketed}"
                 f"LOCATION '{self.root}/{self.star_db}.db/{table}'"
             )
 
@@ -155,37 +148,43 @@ class Warehouse:
         """Append the rows of ``batch`` whose key is not stored; never update.
 
         ``batch`` must hold unique keys.  A NULL key fails the load, so it
-        commits nothing and :class:`NullKeyError` is raised.  New rows are
-        written to a load folder of their own first and appended from there, so
-        the rows returned are what was stored, even if a task is recomputed.
-        A bucketed table gets one file per bucket.
+        commits nothing and :class:`NullKeyError` is raised.  The rows returned
+        are read from the files that the append has committed, so they are what
+        was stored, even if a task is recomputed.  A bucketed table gets one file per bucket.
         """
         return self.append_new(table, batch)[0]
 
-    def append_new(self, table: str, batch: DataFrame, unseen: bool = False) -> tuple[DataFrame, str]:
-        """The rows appended, and the load folder that they are read from.
+    def append_new(
+        self, table: str, batch: DataFrame, unseen: bool = False, placed: bool = False
+    ) -> tuple[DataFrame, list[str]]:
+        """The rows appended, and the names of the files that hold them.
 
         ``unseen`` promises that no key of the batch is stored; the stored keys are then not read.
+        ``placed`` says that the rows already lie as the table's buckets do.
         """
         key = primary_key(table)
         cols = STAR_SCHEMAS[table].fieldNames()
+        buckets = self.bucket_count(table)
+        # Moved before they are compared, as the stored keys lie in the same buckets.
+        rows = batch.repartition(buckets, key) if buckets and not placed else batch
+        before = self.files(table)
+        if before and not unseen:
+            rows = rows.join(self.table(table).select(key), key, "left_anti")
         guarded = F.when(
             F.col(key).isNull(), F.raise_error(F.lit(f"{NULL_KEY_MARK} {table}.{key}"))
         ).otherwise(F.col(key))
-        batch = batch.select(*[guarded.alias(c) if c == key else F.col(c) for c in cols])
-        load = f"{self.root}/loads/{table}-{uuid.uuid4().hex[:12]}"
         try:
-            new = batch if unseen else batch.join(self.table(table).select(key), key, "left_anti")
-            new.select(*cols).write.parquet(load)
+            rows.select(*[guarded.alias(c) if c == key else F.col(c) for c in cols]).write.insertInto(self.table_name(table))
         except Exception as exc:
             if NULL_KEY_MARK in str(exc):
                 raise NullKeyError(f"{table}: batch has rows without {key}") from exc
             raise
-        added = self.spark.read.schema(STAR_SCHEMAS[table]).parquet(load)
-        buckets = self.bucket_count(table)
-        rows = added.repartition(buckets, key) if buckets else added
-        rows.write.insertInto(self.table_name(table))
-        return added, load
+        added = sorted(self.files(table) - before)
+        return self.table(table).where(F.col("_metadata.file_name").isin(added)), added
+
+    def files(self, table: str) -> set[str]:
+        """Names of the files that a stored table consists of."""
+        return {path.rsplit("/", 1)[-1] for path in self.table(table).inputFiles()}
 
     def upsert(self, table: str, batch: DataFrame) -> None:
         """Replace stored rows by the batch's rows of the same key, insert the rest.
@@ -241,11 +240,13 @@ class Warehouse:
         tables = list(tables)
 
         def load(table: str) -> int:
-            added, folder = self.append_new(table, self.build(table, exports))
+            if table in EVENT_FACTS:
+                added, _ = self.append_export(table, exports[STAR_SOURCE[table]])
+            else:
+                added, _ = self.append_rows_with_ids(table, exports)
             check = quality.primary_key_check({table: added}).first()
             if check.null_keys or check.repeated_keys:
                 raise ValueError(f"star load stored NULL or repeated keys in {table}")
-            delete(self.spark, folder)
             return check.rows
 
         workers = max(1, min(concurrent_tables, len(tables))) + 1
@@ -280,7 +281,25 @@ class Warehouse:
         The row keys include ``export_id``: a row that equals one of another export
         is an event of its own, while a delivery that arrives again adds nothing.
         """
-        return self.insert_if_absent(table, exported_events(table, export, export_id))
+        return self.append_export(table, export, export_id)[0]
+
+    def append_export(
+        self, table: str, export: DataFrame, export_id: str | None = None, unseen: bool = False
+    ) -> tuple[DataFrame, list[str]]:
+        """Append an event export as :meth:`append_new` does, moving its rows only once."""
+        buckets = self.bucket_count(table)
+        return self.append_new(table, star.placed_events(table, export, buckets, export_id), unseen, placed=True)
+
+    def append_rows_with_ids(self, table: str, exports: Mapping[str, DataFrame]) -> tuple[DataFrame, list[str]]:
+        """Append a dimension's or the encounters' new ids as :meth:`append_new` does."""
+        # Picking the first row of every encounter has placed the rows by their key.
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        placed = (
+            table == "fact_encounters"
+            and star.has_row_order(exports[STAR_SOURCE[table]])
+            and self.bucket_count(table) == partitions
+        )
+        return self.append_new(table, self.build(table, exports), placed=placed)
 
     def store_quarantine(self, exports: Mapping[str, DataFrame]) -> DataFrame:
         """Write the source rows the star cannot use as they are to the ``quarantine`` table."""

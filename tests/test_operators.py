@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from carestar.operators import components
 from carestar.operators.components import connected_components
-from carestar.operators.copies import number_copies, with_row_keys
+from carestar.operators.copies import number_copies, with_placed_row_keys, with_row_keys
 from carestar.operators.ordering import first_row_per_key, last_row_per_key
 from carestar.operators.sequencing import late_rows, number_within_groups
 from carestar.plans.identity import patient_identity_clusters
+from carestar.sources.exports import with_row_order, with_row_position
 
 
 def test_row_keys_stable_and_unique(spark):
@@ -121,3 +122,25 @@ def test_identity_clusters_ignore_white_space(spark):
     patients = spark.createDataFrame(rows, "id string, ssn string, drivers string, passport string")
     got = {tuple(r) for r in patient_identity_clusters(patients).collect()}
     assert got == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)}
+
+
+def test_placed_row_keys_equal_counted_ones_and_move_rows_once(spark):
+    # made-up rows: repeats, NULL next to an empty text
+    df = spark.createDataFrame([("a", "1")] * 5 + [("b", None), ("b", ""), ("b", "")], "x string, y string")
+    placed = with_placed_row_keys(df, "k", 3)
+    assert sorted(map(repr, placed.select("k", "x", "y").collect())) == sorted(map(repr, with_row_keys(df, "k").select("k", "x", "y").collect()))
+    stored = placed.groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
+    assert "ENSURE_REQUIREMENTS" not in stored
+
+
+def test_row_positions_never_move_rows_by_file(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(40).repartition(4).write.parquet(path)
+    rows = with_row_position(with_row_order(spark.read.parquet(path)))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.row_position for r in rows.collect()) == list(range(40))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
