@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from carestar.functions.parsing import md5_key
 from carestar.operators.components import connected_components
+from carestar.plans import star
 from carestar.plans.warehouse import Warehouse
+from carestar.schemas import EVENT_FACTS, STAR_SOURCE
 
 # Identifier columns that mark the same person across patient ids.
 IDENTITY_COLUMNS = ("ssn", "drivers", "passport")
@@ -57,6 +59,9 @@ def patient_identity_clusters(patients: DataFrame) -> DataFrame:
 
 CROSSWALK = "patient_crosswalk"
 
+# Up to so many merged patients are sent whole to every task (about 150 MB), so that no fact row moves to meet them.
+MOST_BROADCAST = 1_000_000
+
 # Facts whose rows follow their patient, with the name of their count per person.
 PATIENT_FACTS = {
     "fact_encounters": "encounters",
@@ -92,8 +97,16 @@ def consolidate_patients(wh: Warehouse, exports: Mapping[str, DataFrame]) -> Dat
 
     survivors = crosswalk.where("patient_key = surviving_key")
     wh.insert_if_absent("dim_patients", wh.build("dim_patients", exports).join(survivors, "patient_key", "left_semi"))
+    few = crosswalk.where("patient_key <> surviving_key").count() <= MOST_BROADCAST
     for table in PATIENT_FACTS:
-        wh.insert_if_absent(table, with_surviving_patient(wh.build(table, exports), crosswalk))
+        # Events go straight to the bucket they are stored in, and stay there while their patient changes.
+        placed = few and table in EVENT_FACTS
+        if placed:
+            fact = star.placed_events(table, exports[STAR_SOURCE[table]], wh.bucket_count(table))
+        else:
+            fact = wh.build(table, exports)
+        moved = with_surviving_patient(fact, F.broadcast(crosswalk) if few else crosswalk)
+        wh.append_new(table, moved, placed=placed)
 
     # Counted per table first, so a person with very many rows is a few rows by the time anything is joined.
     found = [

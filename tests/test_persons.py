@@ -5,10 +5,12 @@ All people, identifiers and readings are made up for the test.
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from carestar.jobs import deidentified_research_extract, new_warehouse, undiagnosed_hypertension_scores
 from carestar.plans import identity, research, screening
+from carestar.plans.warehouse import Warehouse
 from tests.conftest import data_dir
 from tests.helpers import raw
 from tests.test_outcomes import key
@@ -42,6 +44,32 @@ def test_histories_move_to_the_smallest_id(spark):
     assert wh.rows("fact_lab_results") == 1
 
 
+@pytest.mark.parametrize("most", [identity.MOST_BROADCAST, 0])
+def test_facts_do_not_move_to_meet_few_merged_patients(spark, monkeypatch, capsys, most):
+    exports = {t: raw(spark, t, []) for t in ("encounters", "medications", "allergies", "observations")}
+    exports["patients"] = raw(spark, "patients", [{"id": "a", "ssn": "1"}, {"id": "b", "ssn": "1"}])
+    exports["conditions"] = raw(spark, "conditions", [{"patient": "b", "code": "1"}] * 3)
+    appended, append = {}, Warehouse.append_new
+
+    def noted(self, table, batch, *args, **options):
+        appended[table] = batch
+        return append(self, table, batch, *args, **options)
+
+    monkeypatch.setattr(Warehouse, "append_new", noted)
+    monkeypatch.setattr(identity, "MOST_BROADCAST", most)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wh = new_warehouse(spark, "few-merged")
+        got = [tuple(r) for r in identity.consolidate_patients(wh, exports).collect()]
+        capsys.readouterr()
+        appended["fact_diagnoses"].explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [(key("a"), 2, 0, 3, 0, 0, 0)]
+    assert ("SortMergeJoin" in capsys.readouterr().out) == (most == 0)
+
+
 def test_small_groups_lose_their_state_or_leave(spark):
     people = [(f"p{i}", "F", 95 + i, "MA") for i in range(5)]
     people += [(f"q{i}", "M", 40, "MA" if i < 2 else None) for i in range(5)]
