@@ -16,6 +16,8 @@ BARE_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 WALL_CLOCK = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z?\z"
 PLAIN_NUMERAL = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 
+UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+
 MONEY = "decimal(12,2)"
 WIDE_MONEY = "decimal(22,2)"
 
@@ -32,6 +34,24 @@ def md5_key(col: Column | str) -> Column:
     return F.md5(_c(col))
 
 
+def packed_id(col: Column | str) -> Column:
+    """An id in fewer bytes, for rows that are moved: a lower-case UUID takes 17 instead of 36.
+
+    Any other text keeps its own bytes.  A packed UUID begins with the byte FF, which no UTF-8 text holds.
+    """
+    c = _c(col)
+    digits = F.concat(F.lit("ff"), F.replace(c, F.lit("-"), F.lit("")))
+    return F.when(c.rlike(UUID), F.unhex(digits)).otherwise(c.cast("binary"))
+
+
+def unpacked_id(col: Column | str) -> Column:
+    """The text that :func:`packed_id` was given."""
+    c = _c(col)
+    digits = F.lower(F.hex(c))
+    uuid = F.concat_ws("-", *[F.substring(digits, start, size) for start, size in ((3, 8), (11, 4), (15, 4), (19, 4), (23, 12))])
+    return F.when(F.startswith(c, F.unhex(F.lit("ff"))), uuid).otherwise(c.cast("string"))
+
+
 def blank_to_null(col: Column | str) -> Column:
     """``NULLIF(x, '')`` without trimming."""
     c = _c(col)

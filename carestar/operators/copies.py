@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carestar.functions.parsing import packed_id, unpacked_id
+
 OCCURRENCE = "occurrence"
 DEFAULT_CHUNK = 1 << 16
 
@@ -92,15 +94,20 @@ def export_key(key: Column, export_id: str | None) -> Column:
     return key if export_id is None else F.md5(F.concat_ws("/", F.lit(export_id), key))
 
 
-def with_placed_row_keys(df: DataFrame, key_name: str, buckets: int, export_id: str | None = None) -> DataFrame:
+def with_placed_row_keys(
+    df: DataFrame, key_name: str, buckets: int, export_id: str | None = None, ids: Sequence[str] = ()
+) -> DataFrame:
     """The keys of :func:`with_row_keys`, with the rows placed by their key in ``buckets`` partitions.
 
     The key of a first copy needs no counting, so the rows are moved once, straight to where they
     are stored, and their copies are counted there.  Only further copies, whose keys differ, move again.
+    The columns named in ``ids`` travel packed.
     """
     columns = df.columns
-    first = export_key(content_key(columns, F.lit(1)), export_id)
-    placed = df.repartition(buckets, first).withColumn(key_name, first)
+    values = [unpacked_id(c) if c in ids else F.col(c) for c in columns]
+    first = export_key(F.md5(F.to_json(F.array(*values, F.lit("1")))), export_id)
+    packed = df.select(*[packed_id(c).alias(c) if c in ids else F.col(c) for c in columns])
+    placed = packed.repartition(buckets, first).select(*[v.alias(c) for v, c in zip(values, columns, strict=True)], first.alias(key_name))
     counted = placed.groupBy(key_name, *columns).agg(F.count(F.lit(1)).alias("_copies"))
     further = numbered_from(counted, columns, 2).withColumn(key_name, export_key(content_key(columns), export_id))
     return counted.drop("_copies").unionByName(further.drop(OCCURRENCE).repartition(buckets, key_name))

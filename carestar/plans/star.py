@@ -26,9 +26,11 @@ from carestar.functions.parsing import (
     blank_to_null,
     completed_years,
     md5_key,
+    packed_id,
     parse_amount,
     parse_date,
     parse_timestamp,
+    unpacked_id,
 )
 from carestar.operators.copies import with_placed_row_keys, with_row_keys
 from carestar.operators.ordering import first_row_per_key, last_row_per_key
@@ -243,9 +245,11 @@ def fact_encounters(raw: DataFrame, columns=None) -> DataFrame:
     keep = _inputs(ENCOUNTER_SOURCES, columns, ENCOUNTER_INPUTS)
     if "encounter_key" in columns and has_row_order(raw):
         # Grouped by the stored key, the rows already lie where a table bucketed by it wants them.
-        keyed = raw.where(F.col("id").isNotNull()).withColumn("encounter_key", md5_key("id"))
+        # The ids of other tables travel packed.
+        links = [c for c in keep if c in LINKS]
+        keyed = raw.where(F.col("id").isNotNull()).withColumns({"encounter_key": md5_key("id")} | {c: packed_id(c) for c in links})
         first = first_row_per_key(keyed, "encounter_key", keep=["encounter_key", *[c for c in keep if c != "id"]])
-        return encounter_rows(first, columns)
+        return encounter_rows(first.withColumns({c: unpacked_id(c) for c in links}), columns)
     return encounter_rows(_ordered(raw, keep), columns)
 
 
@@ -309,6 +313,10 @@ EVENT_ROWS = {
 }
 
 
+# Export columns that hold ids of other tables.
+LINKS = ("patient", "encounter", "organization", "provider", "payer")
+
+
 def _keyed(table: str, raw: DataFrame, conform_keys: bool) -> DataFrame:
     export, rows = EVENT_ROWS[table]
     key = primary_key(table)
@@ -323,7 +331,7 @@ def placed_events(table: str, raw: DataFrame, buckets: int, export_id: str | Non
     """
     export, rows = EVENT_ROWS[table]
     key = primary_key(table)
-    keyed = with_placed_row_keys(raw.select(*EXPORT_COLUMNS[export]), key, buckets, export_id)
+    keyed = with_placed_row_keys(raw.select(*EXPORT_COLUMNS[export]), key, buckets, export_id, ids=LINKS)
     return _select_star(table, rows(keyed, carry=(key,)))
 
 

@@ -11,6 +11,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from carestar.functions.parsing import packed_id, unpacked_id
 from carestar.operators import components
 from carestar.operators.components import connected_components
 from carestar.operators.copies import number_copies, with_placed_row_keys, with_row_keys
@@ -133,6 +134,19 @@ def test_placed_row_keys_equal_counted_ones_and_move_rows_once(spark):
     assert "ENSURE_REQUIREMENTS" not in stored
 
 
+def test_moved_ids_take_half_the_room_and_come_back_unchanged(spark):
+    # Made-up ids: UUIDs, and texts that only look like one.
+    uuid = "0123abcd-0000-4000-8000-00000000000f"
+    ids = [(i,) for i in (uuid, uuid.upper(), uuid + "\n", uuid[:-1], uuid.replace("-", ""), "", " ", "é" * 17, None)]
+    packed = spark.createDataFrame(ids * 2, "id string").select("id", packed_id("id").alias("packed"))
+    assert packed.where(~F.col("id").eqNullSafe(unpacked_id("packed"))).count() == 0
+    assert packed.where(F.col("id") == uuid).agg(F.max(F.length("packed"))).first()[0] == 17
+    df = packed.select("id", F.lit("x").alias("text"))
+    placed = with_placed_row_keys(df, "k", 3, ids=["id"])
+    assert sorted(placed.collect(), key=str) == sorted(with_row_keys(df, "k").select(placed.columns).collect(), key=str)
+    assert "ENSURE_REQUIREMENTS" not in placed.groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
+
+
 def test_row_positions_never_move_rows_by_file(spark, tmp_path):
     path = str(tmp_path / "rows")
     spark.range(40).repartition(4).write.parquet(path)
