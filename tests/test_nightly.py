@@ -77,6 +77,14 @@ def test_each_night_equals_a_full_computation(spark):
     assert {t: wh.rows(t) for t in STAR_TABLES} == before
 
 
+def test_releases_are_stored_with_zstd(spark):
+    wh = jobs.new_warehouse(spark, "nightly")
+    nightly.apply_exports(wh, night(spark, **FIRST))
+    for table in (releases.PROVIDER_PATIENTS, releases.PAYER_SUMS, *[f"{m}_releases" for m in MART_NAMES]):
+        files = wh.files(table)
+        assert files and all(name.endswith(".zstd.parquet") for name in files), table
+
+
 def test_a_stopped_night_is_completed_and_never_shown_in_part(spark, monkeypatch):
     wh = jobs.new_warehouse(spark, "nightly")
     nightly.apply_exports(wh, night(spark, **FIRST))
