@@ -33,50 +33,37 @@ def number_copies(
     """Every row of ``df`` (over ``columns``) once per copy, with its ``occurrence`` number."""
     columns = list(columns or df.columns)
     counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return numbered_from(counted, columns, 1, chunk)
-
-
-def numbered_from(counted: DataFrame, columns: list[str], start: int, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """The copies ``start``, ``start + 1``, ... of rows that ``counted`` holds once, with their number in ``_copies``."""
-    counted = counted.where(F.col("_copies") >= start)
     small = counted.where(F.col("_copies") <= chunk).select(
-        *columns, F.explode(F.sequence(F.lit(start), F.col("_copies"))).alias(OCCURRENCE)
+        *columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias(OCCURRENCE)
     )
+    return small.unionByName(numbered_from(counted.where(F.col("_copies") > chunk), columns, 1, chunk))
 
-    # Hot groups: first one row per chunk, spread over the cluster by an explicit
-    # repartition (adaptive execution keeps its partition count), then expand.
-    parallelism = counted.sparkSession.sparkContext.defaultParallelism
-    chunks = counted.where(F.col("_copies") > chunk).select(
-        *columns,
-        F.col("_copies"),
-        F.explode(
-            F.sequence(F.lit(0), ((F.col("_copies") - 1) / chunk).cast("bigint"))
-        ).alias("_chunk"),
-    )
-    large = (
-        chunks.repartition(parallelism, "_chunk", *columns[:1])
-        .select(
-            *columns,
-            F.explode(
-                F.sequence(
-                    F.col("_chunk") * chunk + 1,
-                    F.least(F.col("_copies"), (F.col("_chunk") + 1) * chunk),
-                )
-            ).alias(OCCURRENCE)
-        )
-        .where(F.col(OCCURRENCE) >= start)
+
+def numbered_from(
+    counted: DataFrame, columns: list[str], start: int, chunk: int = DEFAULT_CHUNK, partitions: int | None = None
+) -> DataFrame:
+    """The copies ``start``, ``start + 1``, ... of rows that ``counted`` holds once, with their number in ``_copies``.
+
+    First one row per ``chunk`` copies is moved, to ``partitions`` tasks (default: one per core), so that
+    no task makes all copies of a hot group.  ``counted`` is read only once.
+    """
+    chunks = counted.where(F.col("_copies") >= start).select(
+        *columns, "_copies", F.explode(F.sequence(F.lit(start), F.col("_copies"), F.lit(chunk))).alias("_from")
     )
-    return small.unionByName(large).withColumn(OCCURRENCE, F.col(OCCURRENCE).cast("bigint"))
+    # An explicit repartition: adaptive execution keeps its partition count.
+    spread = chunks.repartition(partitions or counted.sparkSession.sparkContext.defaultParallelism, "_from", *columns)
+    last = F.least(F.col("_copies"), F.col("_from") + (chunk - 1))
+    return spread.select(*columns, F.explode(F.sequence(F.col("_from"), last)).alias(OCCURRENCE))
 
 
-def content_key(columns: Sequence[str], occurrence: str | Column = OCCURRENCE) -> Column:
+def content_key(columns: Sequence[str | Column], occurrence: str | Column = OCCURRENCE) -> Column:
     """32-hex key of a row's values and its occurrence number.
 
     The values are serialised as a JSON array, which keeps NULL apart from
     ``''`` and keeps column positions (plain concatenation would not).
     """
     number = F.col(occurrence) if isinstance(occurrence, str) else occurrence
-    parts = [F.col(c) for c in columns] + [number.cast("string")]
+    parts = [F.col(c) if isinstance(c, str) else c for c in columns] + [number.cast("string")]
     return F.md5(F.to_json(F.array(*parts)))
 
 
@@ -100,17 +87,19 @@ def with_placed_row_keys(
     """The keys of :func:`with_row_keys`, with the rows placed by their key in ``buckets`` partitions.
 
     The key of a first copy needs no counting, so the rows are moved once, straight to where they
-    are stored, and their copies are counted there.  Only further copies, whose keys differ, move again.
-    The columns named in ``ids`` travel packed.
+    are stored, and their copies are counted there.  Only repeated rows move again, as the keys of
+    further copies differ.  The columns named in ``ids`` travel packed.
     """
     columns = df.columns
     values = [unpacked_id(c) if c in ids else F.col(c) for c in columns]
-    first = export_key(F.md5(F.to_json(F.array(*values, F.lit("1")))), export_id)
-    packed = df.select(*[packed_id(c).alias(c) if c in ids else F.col(c) for c in columns])
-    placed = packed.repartition(buckets, first).select(*[v.alias(c) for v, c in zip(values, columns, strict=True)], first.alias(key_name))
+    unpacked = [v.alias(c) for v, c in zip(values, columns, strict=True)]
+    packed = [packed_id(c).alias(c) if c in ids else F.col(c) for c in columns]
+    first = export_key(content_key(values, F.lit(1)), export_id)
+    placed = df.select(*packed).repartition(buckets, first).select(*unpacked, first.alias(key_name))
     counted = placed.groupBy(key_name, *columns).agg(F.count(F.lit(1)).alias("_copies"))
-    further = numbered_from(counted, columns, 2).withColumn(key_name, export_key(content_key(columns), export_id))
-    return counted.drop("_copies").unionByName(further.drop(OCCURRENCE).repartition(buckets, key_name))
+    further = numbered_from(counted.select(*packed, "_copies"), columns, 2, partitions=buckets)
+    further = further.select(*columns, export_key(content_key(values), export_id).alias(key_name)).repartition(buckets, key_name)
+    return counted.drop("_copies").unionByName(further.select(key_name, *unpacked))
 
 
 def row_digest(columns: Sequence[str]) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carestar.functions.parsing import packed_id, unpacked_id
 from carestar.operators import components
 from carestar.operators.components import connected_components
-from carestar.operators.copies import number_copies, with_placed_row_keys, with_row_keys
+from carestar.operators.copies import number_copies, numbered_from, with_placed_row_keys, with_row_keys
 from carestar.operators.ordering import first_row_per_key, last_row_per_key
 from carestar.operators.sequencing import late_rows, number_within_groups
 from carestar.plans.identity import patient_identity_clusters
@@ -134,6 +134,20 @@ def test_placed_row_keys_equal_counted_ones_and_move_rows_once(spark):
     assert "ENSURE_REQUIREMENTS" not in stored
 
 
+def test_further_copies_take_one_more_count_of_the_moved_rows(spark):
+    # made-up rows: one repeated, one with NULL
+    df = spark.createDataFrame([("a", "1")] * 3 + [("b", None)], "x string, y string")
+    plan = with_placed_row_keys(df, "k", 3)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2
+
+
+def test_further_copies_of_hot_rows_are_made_in_chunks(spark):
+    counted = spark.createDataFrame([("hot", 23), ("full", 5), ("twice", 2), ("once", 1), (None, 3)], "x string, _copies long")
+    got = numbered_from(counted, ["x"], 2, chunk=4, partitions=3).collect()
+    expected = [(x, n) for x, copies in (("hot", 23), ("full", 5), ("twice", 2), (None, 3)) for n in range(2, copies + 1)]
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+
+
 def test_moved_ids_take_half_the_room_and_come_back_unchanged(spark):
     # Made-up ids: UUIDs, and texts that only look like one.
     uuid = "0123abcd-0000-4000-8000-00000000000f"
