nightly_warehouse_update: note deliveries and releases without Python processes

Symptom: Every note of a delivery or a release, one row each, started Python processes on the executors; a night of four event exports writes nine of them.
Evidence: The query has no Python of its own, yet spent 198 CPU seconds a GB in Python on the executors.
Fix: The rows are made from literals in the plan. What is stored did not change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4790 -> 3130 s, shuffle 6.52 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 5.75 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 1083 -> 1083 MB; at 6 GB of input CPU 19468 -> 12016 s, shuffle 37.77 -> 37.69 GB, spill 1.73 -> 1.83 GB, read 32.19 -> 32.19 GB, longest task 284 -> 167 s, peak JVM execution memory of a task 10124 -> 10262 MB; with hot keys, at 1 GB of input CPU 4710 -> 2866 s, shuffle 6.49 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 5.67 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 1083 -> 1083 MB.

@@ -35,7 +35,8 @@ def deliver_events(wh: Warehouse, table: str, export: DataFrame) -> tuple[DataFr
     )
 
     def note(state: str) -> None:
-        wh.spark.createDataFrame([(content, state)], "content string, state string").coalesce(1).write.insertInto(ledger)
+        one = wh.spark.range(0, 1, numPartitions=1)
+        one.select(F.lit(content).alias("content"), F.lit(state).alias("state")).write.insertInto(ledger)
 
     states = {r.state for r in wh.spark.table(ledger).where(F.col("content") == content).distinct().collect()}
     if STORED in states:

@@ -133,3 +133,17 @@ def test_content_digest_ignores_order_and_counts_repeats(spark):
     assert digest(("x", None), ("y", "")) == digest(("y", ""), ("x", None))
     others = [digest(("x", None)), digest(("x", None), ("x", None)), digest(("x", "")), digest((None, "x")), digest()]
     assert len(set(others)) == 5
+
+
+def test_deliveries_and_releases_are_noted_without_python_on_executors(spark, monkeypatch):
+    wh = jobs.new_warehouse(spark, "nightly")
+    exports = night(spark, **FIRST)
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("rows made in Python start Python processes on the executors")
+
+    monkeypatch.setattr(type(spark), "createDataFrame", refuse)
+    nightly.apply_exports(wh, exports)
+    assert wh.table(releases.RELEASES).first().star_rows["fact_encounters"] == 3
+    states = wh.table("fact_diagnoses_deliveries").select("state").collect()
+    assert sorted(r.state for r in states) == [nightly.STARTED, nightly.STORED]
